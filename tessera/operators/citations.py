@@ -363,3 +363,19 @@ SELECT t.rec_id, t.piece_no, t.pos, t.src, t.dst,
        (t.dst_in_degree / s.si) * (t.dst_out_degree / s.so) AS weight
 FROM t JOIN s USING (src)
 """
+
+PAPER_UPSERT_SQL = f"""
+WITH p AS ({PAPERS_SQL}),
+u AS (SELECT * FROM p WHERE paper_id IS NOT NULL AND paper_id <> '')
+SELECT paper_id,
+       arg_max(title, (coalesce(harvested_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), rec_id, piece_no)) AS title,
+       arg_max(refs, (coalesce(harvested_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), rec_id, piece_no)) AS refs,
+       arg_max(rec_id, (coalesce(harvested_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), rec_id, piece_no)) AS rec_id,
+       arg_max(piece_no, (coalesce(harvested_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), rec_id, piece_no)) AS piece_no,
+       arg_max(harvested_at, (coalesce(harvested_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), rec_id, piece_no)) AS harvested_at
+FROM u GROUP BY paper_id
+"""
+
+STREAMING_IN_DEGREE_SQL = IN_DEGREE_SQL
+STREAMING_LINKS_EXPORT_SQL = f"SELECT src, dst FROM ({EDGES_SQL})"
+CITATION_LINKS_EXPORT_SQL = STREAMING_LINKS_EXPORT_SQL

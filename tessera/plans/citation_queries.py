@@ -167,3 +167,40 @@ def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
     return q.select(
         F.explode(F.arrays_zip(probs.alias("p"), F.col("q").alias("in_degree"))).alias("z")
     ).select(F.col("z.p").cast("double").alias("p"), F.col("z.in_degree").cast("bigint").alias("in_degree"))
+
+
+def paper_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the dump into a paper table, merge it again (a no-op), return the table."""
+    from tessera.operators import paper_store
+
+    table = table or scratch_path(spark, "paper_upsert")
+    chunks = _chunks(spark, tables_dir)
+    paper_store.merge_batch(spark, table, chunks)
+    paper_store.merge_batch(spark, table, chunks)
+    return paper_store.read_papers(spark, table)
+
+
+def streaming_links_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the dump's chunks into <out>/links, restart once, and read the lines back."""
+    from tessera.streaming import citations as streaming
+
+    out = out or scratch_path(spark, "streaming_links_export")
+    checkpoint = f"{out}/_checkpoint"
+    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
+        streaming.start_links_export(
+            streaming.read_chunk_stream(spark, tables_dir, glob="bib_records.parquet"), out, checkpoint
+        ).awaitTermination()
+    return streaming.read_links(spark, out)
+
+
+def streaming_in_degree(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the dump's chunks into running in-degree counts, restart once, read them."""
+    from tessera.streaming import citations as streaming
+
+    out = out or scratch_path(spark, "streaming_in_degree")
+    checkpoint = f"{out}/_checkpoint"
+    for _ in range(2):
+        streaming.start_in_degree(
+            streaming.read_chunk_stream(spark, tables_dir, glob="bib_records.parquet"), out, checkpoint
+        ).awaitTermination()
+    return streaming.read_in_degree(spark, out)
