@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -39,4 +40,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpointed frame, so long iterative plans restart from here.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first so writing the checkpoint reads the cached rows instead
+    # of evaluating the plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a frame that several later steps read within one job run.
+
+    Unlike ``cut_lineage`` this keeps the lineage, so lost blocks are
+    recomputed; iterative loops call ``cut_lineage`` every few steps.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
