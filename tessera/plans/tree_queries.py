@@ -171,3 +171,170 @@ SELECT feature, CAST(n1 AS BIGINT) AS n_one, gain, split_info,
        CASE WHEN split_info > 1e-12 THEN gain / split_info END AS gain_ratio
 FROM g
 """
+
+
+# --------------------------------------------------------------------------
+# Rule sets, winnowing and tuning
+# --------------------------------------------------------------------------
+
+
+def rule_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule set from the holdout training ballots' tree, scored on the test ballots.
+
+    Returns one row per test ballot: row_id, actual, predicted.
+    """
+    from tessera.operators import rules
+
+    data = VoteData(spark, tables_dir)
+    cut = bal.holdout_cut(data.n)
+    nf = _n_features(data)
+    rule_df, default = rules.fit_rules(_rows(data, F.col("row_id") <= cut), nf)
+    test = _rows(data, F.col("row_id") > cut)
+    pred = rules.predict_rules(rule_df, default, test)
+    return test.join(pred, "row_id", "inner").select("row_id", F.col("label").alias("actual"), "predicted")
+
+
+def winnow_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which indicators a tree needs, judged on a seeded half of the holdout training ballots.
+
+    The training ballots are split in two by a seeded hash of row_id; trees
+    are fit on one half and scored on the other.
+    """
+    from tessera.operators import rules
+
+    data = VoteData(spark, tables_dir)
+    cut = bal.holdout_cut(data.n)
+    nf = _n_features(data)
+    train = _rows(data, F.col("row_id") <= cut).withColumn(
+        "_half", resampling.seeded_hash(F.lit(WINNOW_SEED), F.col("row_id")) % 2
+    )
+    first = train.where(F.col("_half") == 0).drop("_half")
+    second = train.where(F.col("_half") == 1).drop("_half")
+    result = rules.winnow(first, second, nf, bal.PARTIES)
+    names = feature_name_table(spark, data.votes)
+    return result.join(F.broadcast(names), "feature", "inner").select(
+        F.col("feature_name").alias("feature"), "used", "baseline_error", "error_without", "kept"
+    )
+
+
+WINNOW_SEED = 12
+TREE_BOOTSTRAP_TRIALS = (1, 10, 20)
+BOOSTING_CV_TRIALS = (5, 10, 15, 20)
+
+
+def _boosted_scores(
+    data: VoteData,
+    train: DataFrame,
+    scored: DataFrame,
+    group_cols: Sequence[str],
+    trial_grid: Sequence[int],
+    allowed: DataFrame | None = None,
+) -> DataFrame:
+    """Accuracy and kappa per (group, trials) from one boosting run per group.
+
+    Boosting runs once to the largest trial count; each candidate trial
+    count is scored from the vote of that many leading trees.
+    """
+    g = list(group_cols)
+    nf = _n_features(data)
+    ensemble = trees.boost_trees(train, nf, max(trial_grid), bal.PARTIES, g, allowed=allowed)
+    parts = []
+    for t in trial_grid:
+        pred = trees.predict_boosted(ensemble, scored, nf, g, max_trials=t)
+        parts.append(
+            scored.join(pred, [*g, "row_id"], "inner").select(
+                *g, F.lit(t).alias("trials"), F.col("label").alias("actual"), "predicted"
+            )
+        )
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
+    return metrics.kappa_by_group(preds, bal.PARTIES, [*g, "trials"])
+
+
+def tune_boosting_repeated_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees over 5, 10, 15 and 20 trials by kappa under 10 x 10-fold cross-validation.
+
+    All 100 resamples boost together, keyed by (repeat, fold); the job count
+    follows the trial count and tree depth, not the number of resamples.
+    """
+    data = VoteData(spark, tables_dir)
+    folds = resampling.repeated_folds(data.valid)
+    rows = cut_lineage(_rows(data).join(folds.select("row_id", "repeat", "fold"), "row_id", "inner"))
+    others = F.filter(F.sequence(F.lit(1), F.lit(resampling.FOLDS)), lambda f: f != F.col("fold"))
+    train = rows.select("repeat", F.explode(others).alias("fold"), "row_id", "code", "label", "weight")
+    scores = _boosted_scores(data, train, rows, ["repeat", "fold"], BOOSTING_CV_TRIALS)
+    summary = metrics.summarise_scores(scores, ["trials"])
+    return _pick_best_trials(summary, "kappa_mean")
+
+
+def _pick_best_trials(summary: DataFrame, metric: str) -> DataFrame:
+    from pyspark.sql import Window
+
+    # One row per candidate; ties go to the fewer trials (the simpler model).
+    order = Window.orderBy(F.col(metric).desc_nulls_last(), F.col("trials").asc())
+    return summary.withColumn("is_best", F.row_number().over(order) == 1).select(
+        F.col("trials").cast("int").alias("trials"),
+        "accuracy_mean",
+        "accuracy_sd",
+        "kappa_mean",
+        "kappa_sd",
+        "is_best",
+    )
+
+
+def tune_tree_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted trees over trials 1, 10, 20 with winnowing off and on, by out-of-bag accuracy.
+
+    25 seeded bootstrap resamples; each candidate is scored on the ballots
+    its resample did not draw.  Winnowing keeps, per resample, the features
+    the resample's own first tree uses.
+    """
+    data = VoteData(spark, tables_dir)
+    nf = _n_features(data)
+    boot = resampling.bootstrap_resamples(data.valid, data.n)
+    rows = cut_lineage(boot.join(data.codes(), "row_id", "inner"))
+    train = rows.where(F.col("weight") > 0).select(
+        "resample_id", "row_id", "code", F.col("party").alias("label"), F.col("weight").cast("double").alias("weight")
+    )
+    scored = rows.where(F.col("weight") == 0).select(
+        "resample_id", "row_id", "code", F.col("party").alias("label"), F.lit(1.0).alias("weight")
+    )
+    plain = _boosted_scores(data, train, scored, ["resample_id"], TREE_BOOTSTRAP_TRIALS).withColumn(
+        "winnow", F.lit(False)
+    )
+    first_trees = trees.fit_trees(train, nf, ["resample_id"])
+    allowed = first_trees.where(F.col("feature").isNotNull()).select("resample_id", "feature").distinct()
+    winnowed = _boosted_scores(data, train, scored, ["resample_id"], TREE_BOOTSTRAP_TRIALS, allowed).withColumn(
+        "winnow", F.lit(True)
+    )
+    summary = metrics.summarise_scores(plain.unionByName(winnowed), ["trials", "winnow"])
+    from pyspark.sql import Window
+
+    order = Window.orderBy(F.col("accuracy_mean").desc_nulls_last(), F.col("trials").asc(), F.col("winnow").desc())
+    return summary.withColumn("is_best", F.row_number().over(order) == 1).select(
+        F.col("trials").cast("int").alias("trials"),
+        "winnow",
+        "accuracy_mean",
+        "accuracy_sd",
+        "kappa_mean",
+        "kappa_sd",
+        "is_best",
+    )
+
+
+def resubstitution_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit boosted trees with the repeated-CV-chosen trial count on all ballots and tabulate.
+
+    Scored on the same ballots it was fit on: resubstitution, not an
+    estimate of accuracy on new ballots.
+    """
+    data = VoteData(spark, tables_dir)
+    best = tune_boosting_repeated_cv(spark, tables_dir).where("is_best").first()
+    trials = int(best["trials"]) if best else BOOSTING_TRIALS
+    nf = _n_features(data)
+    rows = _rows(data)
+    ensemble = trees.boost_trees(rows, nf, trials, bal.PARTIES)
+    pred = trees.predict_boosted(ensemble, rows, nf)
+    preds = rows.join(pred, "row_id", "inner").select(F.col("label").alias("actual"), "predicted")
+    return metrics.contingency(preds, bal.PARTIES).select(F.lit(trials).alias("trials"), "predicted", "actual", "n")
