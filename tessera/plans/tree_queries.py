@@ -238,9 +238,11 @@ def _boosted_scores(
     g = list(group_cols)
     nf = _n_features(data)
     ensemble = trees.boost_trees(train, nf, max(trial_grid), bal.PARTIES, g, allowed=allowed)
+    # Every tree scores every row once; each trial count is a vote over a prefix.
+    votes = cut_lineage(trees.tree_votes(ensemble, scored, nf, g))
     parts = []
     for t in trial_grid:
-        pred = trees.predict_boosted(ensemble, scored, nf, g, max_trials=t)
+        pred = trees.vote_of_trees(votes, g, max_trials=t)
         parts.append(
             scored.join(pred, [*g, "row_id"], "inner").select(
                 *g, F.lit(t).alias("trials"), F.col("label").alias("actual"), "predicted"
