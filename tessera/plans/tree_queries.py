@@ -290,7 +290,8 @@ def tune_tree_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     25 seeded bootstrap resamples; each candidate is scored on the ballots
     its resample did not draw.  Winnowing keeps, per resample, the features
-    the resample's own first tree uses.
+    the resample's own first tree uses.  Both winnowing settings boost in
+    one run, keyed by (resample, winnow), so they share every job.
     """
     data = VoteData(spark, tables_dir)
     nf = _n_features(data)
@@ -302,15 +303,22 @@ def tune_tree_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = rows.where(F.col("weight") == 0).select(
         "resample_id", "row_id", "code", F.col("party").alias("label"), F.lit(1.0).alias("weight")
     )
-    plain = _boosted_scores(data, train, scored, ["resample_id"], TREE_BOOTSTRAP_TRIALS).withColumn(
-        "winnow", F.lit(False)
-    )
     first_trees = trees.fit_trees(train, nf, ["resample_id"])
-    allowed = first_trees.where(F.col("feature").isNotNull()).select("resample_id", "feature").distinct()
-    winnowed = _boosted_scores(data, train, scored, ["resample_id"], TREE_BOOTSTRAP_TRIALS, allowed).withColumn(
-        "winnow", F.lit(True)
+    used = first_trees.where(F.col("feature").isNotNull()).select("resample_id", "feature").distinct()
+    every = train.select("resample_id").distinct().select(
+        "resample_id", F.explode(F.sequence(F.lit(0), F.lit(nf - 1))).alias("feature")
+    )
+    allowed = every.withColumn("winnow", F.lit(False)).unionByName(used.withColumn("winnow", F.lit(True)))
+    both = F.explode(F.array(F.lit(False), F.lit(True))).alias("winnow")
+    scores = _boosted_scores(
+        data,
+        train.select(both, "*"),
+        scored.select(both, "*"),
+        ["resample_id", "winnow"],
+        TREE_BOOTSTRAP_TRIALS,
+        allowed,
     )
-    summary = metrics.summarise_scores(plain.unionByName(winnowed), ["trials", "winnow"])
+    summary = metrics.summarise_scores(scores, ["trials", "winnow"])
     from pyspark.sql import Window
 
     order = Window.orderBy(F.col("accuracy_mean").desc_nulls_last(), F.col("trials").asc(), F.col("winnow").desc())
