@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import in_fold, table
@@ -98,12 +98,11 @@ def learn_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str,
     return {r["lang"]: _normed(np.array(r["vector"])) for r in bundles.collect()}  # one row for each language
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """Add lang_pred and score (the cosine with that language's prototype, from 0 to 1) to ``docs``.
+def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
+    """A struct of lang_pred and score (the cosine with that language's prototype, from 0 to 1).
 
-    Only text is read.  A null text, one without letters, and every text when there
-    are no prototypes get ``und`` and 0; ties go to the name that sorts first.
-    Columns of these names are replaced.
+    A null text, one without letters, and every text when there are no prototypes get
+    ``und`` and 0; ties go to the name that sorts first.
     """
     names = sorted(prototypes)
     known = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(-1, DIMENSIONS)
@@ -120,8 +119,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                 out.append((UNDETERMINED, 0.0) if empty else (names[i], float(min(1, max(0, cosines[row, i])))))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_found", identify("text"))
-    return found.select(*(c for c in found.columns if c != "_found"), "_found.*")
+    return identify(text)
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,4 +127,5 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 4, 2)
     prototypes = learn_languages(docs.where(~held_out))
-    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), prototypes).drop("text")
+    found = language_of(F.col("text"), prototypes).alias("found")
+    return docs.select("doc_id", held_out.alias("held_out"), found).select("doc_id", "held_out", "found.*")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import in_fold, table
@@ -131,11 +131,8 @@ def learn_quality(positives: DataFrame, unlabelled: DataFrame, max_rows: int = T
     return QualityModel(mean, scale, weights, bias, prior)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add score (0 to 1, higher: better) to ``docs``, from the whole text alone.
-
-    A null text is scored as an empty one; a column named score is replaced.
-    """
+def quality_of(text: Column, model: QualityModel) -> Column:
+    """A score from 0 to 1 (higher: better) of a whole text; null is scored as an empty text."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
@@ -143,7 +140,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             return pd.Series([], dtype="float64")
         return pd.Series(model.score(np.array([features(t or "") for t in texts])))
 
-    return docs.withColumn("score", score("text"))
+    return score(text)
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -157,6 +154,7 @@ def predicted_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 4, 2)
     model = learn_from_labels(docs.where(~held_out), table(spark, tables_dir, "labels").where(~held_out))
-    return score_quality(docs.withColumn("held_out", held_out), model).select(
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), model).alias("score"))
+    return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import in_fold, table
@@ -183,11 +183,8 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return tuple(map(float, w))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add score (0 to 1, higher: more likely toxic) to ``docs``, from the whole text alone.
-
-    A null text is scored as an empty one; a column named score is replaced.
-    """
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """A score from 0 to 1 (higher: more likely toxic) of a whole text; null is scored as an empty text."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -197,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             z = ((w, n) for w, n in (measure(t or "", automaton) for t in texts))
             yield pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, a * w + b * n + c)))) for w, n in z], dtype="float64")
 
-    return docs.withColumn("score", score("text"))
+    return score(text)
 
 
 def predicted_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +203,7 @@ def predicted_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 0)
     labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
     model = learn_toxicity(docs.join(labels, "doc_id"))
-    return score_toxicity(docs.withColumn("held_out", held_out), model).select(
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
+    return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
