@@ -33,7 +33,7 @@ from tessera.llm.common import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A block is complete with so many distinct words, or so many words in all.
-BLOCK_WORDS, BLOCK_LENGTH = 250_000, 4_000_000
+BLOCK_WORDS, BLOCK_LENGTH = 200_000, 2_500_000
 
 PARCELS = "block long, owner int, words binary, places binary"
 
@@ -54,8 +54,8 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
 def unpack_numbers(packed: bytes) -> np.ndarray:
     raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
     n = int(raw[:8].view("<i8")[0])
-    numbers = raw[8 : 8 + n].astype(np.int64)
-    planes = raw[8 + n :].reshape(3, -1).astype(np.int64)
+    numbers = raw[8 : 8 + n].astype(np.int32)
+    planes = raw[8 + n :].reshape(3, -1).astype(np.int32)
     numbers[numbers == 255] += planes[0] | planes[1] << 8 | planes[2] << 16
     return numbers
 
@@ -83,14 +83,14 @@ class _Block:
     def add(self, doc_id: int | None, words: list[str]) -> None:
         numbers = self.numbers
         found = [numbers.setdefault(w, len(numbers)) for w in words]
-        self.documents.append((doc_id, np.array(found, dtype=np.int64)))
+        self.documents.append((doc_id, np.array(found, dtype=np.int32)))
         self.length += len(words)
 
     def parcels(self, block: int, owners: int) -> Iterator[tuple]:
         """The block's words by owner, and (with owner -1) its documents."""
         every = np.concatenate([d[1] for d in self.documents])
         common_first = np.argsort(-np.bincount(every, minlength=len(self.numbers)), kind="stable")
-        rank = np.empty(len(common_first), np.int64)
+        rank = np.empty(len(common_first), np.int32)
         rank[common_first] = np.arange(len(common_first))
         words = [w.encode() for w in self.numbers]
         owned: list[list[int]] = [[] for _ in range(owners)]

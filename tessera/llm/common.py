@@ -30,6 +30,29 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+#: Bits of the map that :func:`may_hold` reads.
+FILTER_BITS = 1 << 24
+
+
+def may_hold(keys: DataFrame, key: Column) -> Column:
+    """A condition that is true for every key in ``keys`` (one column) and for few others.
+
+    It keeps rows without a partner out of a join's shuffle.  The bit map behind it
+    has a fixed size, whatever the number of keys; when it fills up, more rows pass
+    and are sorted out by the join.
+    """
+    slot = lambda k: F.pmod(F.xxhash64(k), F.lit(FILTER_BITS))
+    word = lambda k: F.shiftright(slot(k), 5)
+    bit = lambda k: F.pmod(slot(k), F.lit(32)).cast("int")
+    own = F.col(keys.columns[0])
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(own))).alias("bits")
+    marked = keys.groupBy(word(own).alias("id")).agg(marks)
+    words = keys.sparkSession.range(FILTER_BITS >> 5).join(marked, "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    bits = words.agg(in_order.getField("bits")).scalar()
+    return F.call_function("getbit", F.element_at(bits, (word(key) + 1).cast("int")), bit(key)) == 1
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether a row's key falls in one of ``folds`` hash folds (crc32 of the key as text)."""
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))

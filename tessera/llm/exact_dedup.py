@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ascii_lower, stored, table
+from tessera.llm.common import ascii_lower, may_hold, stored, table
 from tessera.session import scratch_path
 
 STATE_SETTINGS = {
@@ -27,9 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-#: Bits of the filter that keeps texts without a partner out of the comparison.
-FILTER_BITS = 1 << 24
-
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -74,23 +71,6 @@ def update_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     )
 
 
-def _may_hold(digests: DataFrame, digest: Column) -> Column:
-    """A condition that is true for every digest in ``digests`` and for few others.
-
-    It reads a bit map of fixed size, whatever the number of digests.  When the
-    map fills up, more texts pass and are sorted out by the join behind it.
-    """
-    slot = lambda d: F.pmod(F.xxhash64(d), F.lit(FILTER_BITS))
-    word = lambda d: F.shiftright(slot(d), 5)
-    bit = lambda d: F.pmod(slot(d), F.lit(32)).cast("int")
-    marked = digests.groupBy(word(F.col("digest")).alias("id")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("digest")))).alias("bits")
-    )
-    words = digests.sparkSession.range(FILTER_BITS >> 5).join(marked, "id", "left")
-    bits = words.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits"))
-    return F.call_function("getbit", F.element_at(bits.scalar(), (word(digest) + 1).cast("int")), bit(digest)) == 1
-
-
 def deduplicate(
     docs: DataFrame,
     normalise: Callable[[Column], Column] = ascii_lower,
@@ -115,7 +95,7 @@ def deduplicate(
 
     repeated = state.where("copies > 1")
     texts = docs.select(text.alias("body"), *place, digest(text).alias("digest")).where(
-        _may_hold(repeated, F.col("digest"))
+        may_hold(repeated.select("digest"), F.col("digest"))
     )
     hits = texts.join(repeated, "digest")
     is_keeper = (F.col("file") == F.col("keeper.file")) & (F.col("row") == F.col("keeper.row"))

@@ -22,38 +22,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ascii_lower, stored, table
+from tessera.llm.common import may_hold, stored, table
 from tessera.llm.components import connected_components
 
 BINS = 120
 BAND_ROWS = 5
 
-SPACES = "[\\x20\\x09-\\x0D]+"
-
-
-def shingles(text: Column, width: int) -> Column:
-    """The distinct shingle hashes of a text, ascending.
-
-    With fewer than ``width`` words the whole sequence is one shingle; without
-    words, or for null, the set is empty.
-    """
-    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: w != "")
-
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - width)
-        parts = lambda i: [F.get(words, i + j) for j in range(width)]
-        return (
-            F.when(F.size(words) == 0, F.array().cast("array<bigint>"))
-            .when(F.size(words) < width, F.array(F.xxhash64(words)))
-            .otherwise(F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*parts(i))))))
-        )
-
-    # the one-element array binds the words once instead of splitting for each use
-    return F.transform(F.array(words), hashed)[0]
-
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over the result."""
@@ -62,10 +40,26 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def shingles(text: str | None, width: int) -> np.ndarray:
+    """The distinct shingle hashes of a text, ascending; A-Z count as lower case.
+
+    With fewer than ``width`` words the whole sequence is one shingle; without
+    words, or for null, the set is empty.
+    """
+    # of bytes, lower() and split() know ASCII letters and ASCII white space only
+    words = (text or "").encode().lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    found = np.full(len(words) - width + 1 if width else 0, width, np.uint64)
+    for i in range(width):
+        found = _mix(found * np.uint64(0x9E3779B97F4A7C15) ^ hashes[i : i + len(found)])
+    return np.unique(found)
+
+
 def signatures(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     """One-permutation signatures (sets x bins) of non-empty hash sets."""
     sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
-    values = _mix(np.concatenate(sets).astype(np.int64).view(np.uint64))
+    values = np.concatenate(sets)
     cell = np.repeat(np.arange(len(sets)), sizes) * bins + ((values >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     empty = np.uint64(2**64 - 1)
     least = np.full(len(sets) * bins, empty)
@@ -83,15 +77,43 @@ def signatures(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     return result
 
 
-def _band_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            part = batch.iloc[start : start + 256]
-            bands = signatures(list(part["shingles"])).reshape(len(part), -1, BAND_ROWS)
-            key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
-            for i in range(BAND_ROWS):
-                key = _mix(key * np.uint64(0x9E3779B97F4A7C15) ^ bands[:, :, i])
-            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), key.shape[1]), "bucket": key.ravel().view(np.int64)})
+def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """The bucket of each band (columns) of each non-empty hash set (rows)."""
+    bands = signatures(sets).reshape(len(sets), -1, BAND_ROWS)
+    key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
+    for i in range(BAND_ROWS):
+        key = _mix(key * np.uint64(0x9E3779B97F4A7C15) ^ bands[:, :, i])
+    return key.view(np.int64)
+
+
+def _summaries(docs: DataFrame, width: int) -> DataFrame:
+    """Per document the size of its shingle set, a digest of the set, and its buckets."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start : start + 256]
+                sets = [shingles(t, width) for t in part["text"]]
+                buckets: list = [None] * len(sets)
+                full = [i for i, s in enumerate(sets) if len(s)]
+                if full:
+                    for i, keys in zip(full, bucket_keys([sets[i] for i in full]), strict=True):
+                        buckets[i] = keys
+                digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_hash": digests, "buckets": buckets})
+
+    return docs.select("doc_id", "text").mapInPandas(summarise, "doc_id long, n_shingles long, set_hash binary, buckets array<long>")
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the documents whose id is in ``wanted``."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingles(t, width).view(np.int64) for t in batch["text"]]})
+
+    likely = docs.select("doc_id", "text").where(may_hold(wanted, F.col("doc_id")))
+    return likely.mapInPandas(read, "id long, shingles array<long>").join(wanted, "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -107,26 +129,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """(bucket, id, size, common) of documents that share a bucket and may have a partner.
+def _candidates(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add size and common to ``rows`` (bucket, id), without documents that can have no partner.
 
     ``common`` counts the shingles that some other candidate has as well; partners
     of a document can only overlap there.
     """
-    bands = stored(sets.select("id", "shingles").mapInPandas(_band_keys, "id long, bucket long"), "bands")
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    rows = stored(bands.join(shared, "bucket"), "buckets")
-    held = sets.join(rows.select("id").distinct(), "id", "left_semi")
     alone = (
-        held.select("id", F.explode("shingles").alias("shingle"))
+        sets.select("id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("id").alias("id"), F.count("*").alias("n"))
         .where("n = 1")
         .groupBy("id")
         .agg(F.count("*").alias("alone"))
     )
-    size = F.size("shingles")
-    facts = held.select("id", size.alias("size")).join(alone, "id", "left").select(
+    facts = sets.select("id", F.size("shingles").alias("size")).join(alone, "id", "left").select(
         "id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")
     )
     return rows.join(facts.where(F.col("common") * 100 >= F.col("size") * percent), "id")
@@ -138,13 +155,14 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return most * (100 + percent) >= (F.col(f"{x}.size") + F.col(f"{y}.size")) * percent
 
 
-def similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents of ``sets`` (id, shingles; all different and not empty).
+def similar_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a bucket.
 
-    The links join every two documents that chains of similar pairs join; they are
-    not all similar pairs.
+    ``rows`` has (bucket, id), ``sets`` the (id, shingles) of the same documents, all
+    different and not empty.  The links join every two documents that chains of
+    similar pairs join; they are not all similar pairs.
     """
-    rows = stored(_candidates(sets, percent), "candidates")
+    rows = stored(_candidates(rows, sets, percent), "candidates")
     # the centre is the member with the fewest shingles of its own: most like a common original
     centre = F.min_by(F.struct("id", "size", "common"), F.struct((F.col("size") - F.col("common")) / F.col("size"), F.col("id")))
     centres = rows.groupBy("bucket").agg(centre.alias("c")).select("bucket", "c.*")
@@ -183,17 +201,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     repeated under one doc_id are one document, and a null doc_id stays alone.
     Other columns are ignored; an empty table gives no rows.
     """
-    shingled = docs.select("doc_id", shingles(F.col("text"), width).alias("shingles"))
-    sets = stored(shingled.withColumn("set_hash", F.sha2(F.array_join("shingles", ","), 256)), "shingle-sets")
-    full = sets.where("size(shingles) > 0 and doc_id is not null")
+    every = stored(_summaries(docs, width), "summaries")
+    full = every.where("n_shingles > 0 and doc_id is not null")
     # one document stands for all with the same set
-    leaders = stored(full.groupBy("set_hash").agg(F.min("doc_id").alias("id")), "leaders")
-    distinct_sets = full.join(leaders.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    links = similar_pairs(distinct_sets.select(F.col("doc_id").alias("id"), "shingles"), percent)
-    same_set = full.select("doc_id", "set_hash").join(leaders, "set_hash").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    found = connected_components(links.unionByName(same_set)).withColumnRenamed("id", "doc_id")
+    leaders = full.groupBy("set_hash").agg(F.min(F.struct("doc_id", "buckets")).alias("first"))
+    same_set = full.select("doc_id", "set_hash").join(leaders.select("set_hash", F.col("first.doc_id").alias("b")), "set_hash")
+
+    rows = stored(leaders.select(F.col("first.doc_id").alias("id"), F.explode("first.buckets").alias("bucket")), "bands")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    rows = stored(rows.join(shared, "bucket"), "buckets")
+    sets = stored(_full_sets(docs, rows.select("id").distinct(), width), "shingle-sets")
+    links = similar_pairs(rows, sets, percent).unionByName(same_set.select(F.col("doc_id").alias("a"), "b"))
+    found = connected_components(links).withColumnRenamed("id", "doc_id")
     component = F.coalesce("component_id", "doc_id")
-    return sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles")).join(found, "doc_id", "left").select(
+    return every.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
