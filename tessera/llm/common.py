@@ -56,3 +56,8 @@ def may_hold(keys: DataFrame, key: Column) -> Column:
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether a row's key falls in one of ``folds`` hash folds (crc32 of the key as text)."""
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
+
+
+def sampled(key: Column, share: float, salt: str = "") -> Column:
+    """True for about ``share`` of all keys, always the same ones."""
+    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1_000_000)) < share * 1_000_000

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_fold, table
+from tessera.llm.common import in_fold, sampled, table
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -77,8 +77,7 @@ def learn_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str,
     a hash of doc_id.  Rows without language or text teach nothing.
     """
     labelled = docs.where("lang is not null and text is not null")
-    share = max_rows / max(max_rows, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled.where(sampled(F.col("doc_id"), max_rows / max(max_rows, labelled.count())))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_fold, table
+from tessera.llm.common import in_fold, sampled, table
 
 #: About how many trusted positives, and how many unlabelled texts, a model learns from.
 TRAINING_ROWS = 20_000
@@ -99,8 +99,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _feature_rows(docs: DataFrame, kind: str, max_rows: int) -> DataFrame:
-    share = max_rows / max(max_rows, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(kind)), F.lit(1_000_000)) < share * 1_000_000)
+    sample = docs.where(sampled(F.col("doc_id"), max_rows / max(max_rows, docs.count()), kind))
     return sample.select(F.lit(kind).alias("kind"), "text")
 
 
@@ -143,10 +142,12 @@ def quality_of(text: Column, model: QualityModel) -> Column:
     return score(text)
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Good texts by label are the trusted positives, all ``docs`` the unlabelled text."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return learn_quality(docs.join(good, "doc_id", "left_semi"), docs)
+def learn_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
+    """Good texts by label (doc_id, quality) are the trusted positives, all ``docs`` the unlabelled text."""
+    good = labels.where("quality = 1").select("doc_id")
+    some = good.where(sampled(F.col("doc_id"), max_rows / max(max_rows, good.count())))
+    # about max_rows ids, so every task can hold them and no text moves
+    return learn_quality(docs.join(F.broadcast(some), "doc_id", "left_semi"), docs, max_rows)
 
 
 def predicted_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_fold, table
+from tessera.llm.common import in_fold, sampled, stored, table
 
 #: About how many labelled texts of either kind a lexicon is learned from.
 TRAINING_ROWS = 10_000
@@ -142,20 +142,25 @@ def _choose(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean:
     return chosen
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS, exceptions: Sequence[str] = EXCEPTIONS) -> ToxicityModel:
-    """Learn a lexicon and its curve from doc_id, text and toxic (0 or 1).
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, exceptions: Sequence[str] = EXCEPTIONS
+) -> ToxicityModel:
+    """Learn a lexicon and its curve from texts (doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
-    About ``max_rows`` texts of each kind are used, chosen by a hash of doc_id.
+    About ``max_rows`` labels of each kind are used, chosen by a hash of doc_id.
     Rows without a label teach nothing.  Without toxic or without clean rows the
     lexicon is empty.
     """
-    sizes = {r["toxic"]: r["count"] for r in labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
     share = lambda kind: min(1.0, max_rows / max(1, sizes.get(kind, 0)))
-    picked = lambda kind: F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share(kind) * 1_000_000
-    toxic, clean = (labelled.where((F.col("toxic") == kind) & picked(kind)) for kind in (1, 0))
-    n_toxic, n_clean = (max(1, round(sizes.get(k, 0) * share(k))) for k in (1, 0))
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel({}, exceptions)
+    picked = lambda kind: (F.col("toxic") == kind) & sampled(F.col("doc_id"), share(kind))
+    chosen = labels.where(picked(0) | picked(1)).select("doc_id", "toxic")
+    # about twice max_rows small rows, so every task can hold them and no text moves
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    toxic, clean = (texts.where(F.col("toxic") == kind) for kind in (1, 0))
+    n_toxic, n_clean = (max(1, round(sizes.get(k, 0) * share(k))) for k in (1, 0))
     # a term in fewer texts is chance; so few pass that they can be held here
     often = {r["term"]: r["n"] for r in _document_counts(toxic).where(F.col("n") >= max(3, n_toxic // 200)).collect()}
     rare = {r["term"]: r["n"] for r in _document_counts(clean, set(often)).collect()}
@@ -202,7 +207,7 @@ def predicted_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 5, 0)
     labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
