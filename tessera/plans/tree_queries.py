@@ -238,27 +238,15 @@ def _boosted_scores(
     g = list(group_cols)
     nf = _n_features(data)
     ensemble = trees.boost_trees(train, nf, max(trial_grid), bal.PARTIES, g, allowed=allowed)
-    # Every tree scores every row once; each trial count is a vote over a prefix.
-    votes = cut_lineage(trees.tree_votes(ensemble, scored, nf, g))
-    parts = []
-    for t in trial_grid:
-        pred = trees.vote_of_trees(votes, g, max_trials=t)
-        parts.append(
-            scored.join(pred, [*g, "row_id"], "inner").select(
-                *g, F.lit(t).alias("trials"), F.col("label").alias("actual"), "predicted"
-            )
-        )
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    votes = trees.predict_prefixes(cut_lineage(ensemble), scored, nf, g, trial_grid)
+    preds = scored.join(votes, [*g, "row_id"]).select(*g, "trials", F.col("label").alias("actual"), "predicted")
     return metrics.kappa_by_group(preds, bal.PARTIES, [*g, "trials"])
 
 
 def tune_boosting_repeated_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees over 5, 10, 15 and 20 trials by kappa under 10 x 10-fold cross-validation.
 
-    All 100 resamples boost together, keyed by (repeat, fold); the job count
-    follows the trial count and tree depth, not the number of resamples.
+    All 100 resamples are fit in one job, keyed by (repeat, fold).
     """
     data = VoteData(spark, tables_dir)
     folds = resampling.repeated_folds(data.valid)
