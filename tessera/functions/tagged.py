@@ -16,8 +16,8 @@ RECORD_DELIMITER_REGEX = r"#\*"
 ID_TAG = "#index"
 ID_PATTERN = r"#index([A-Za-z0-9]*)"
 REFERENCE_PATTERN = r"#%([A-Za-z0-9]*)"
-# Characters U+0000 to U+0020 trimmed from both ends of a title.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020 trimmed from both ends of a title ("$" would also match before a last line end).
+EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def paper_id(record: Column) -> Column:

@@ -55,7 +55,9 @@ def current_version(spark: SparkSession, table_path: str) -> int | None:
     """Highest version in the table folder, or None for a missing table."""
     try:
         row = spark.read.parquet(table_path).agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 

@@ -188,7 +188,7 @@ def streaming_links_export(spark: SparkSession, tables_dir: str, out: str | None
     checkpoint = f"{out}/_checkpoint"
     for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
         streaming.start_links_export(
-            streaming.read_chunk_stream(spark, tables_dir, glob="bib_records.parquet"), out, checkpoint
+            streaming.read_chunk_stream(spark, bib_path(tables_dir), files_per_batch=1000), out, checkpoint
         ).awaitTermination()
     return streaming.read_links(spark, out)
 
@@ -201,6 +201,6 @@ def streaming_in_degree(spark: SparkSession, tables_dir: str, out: str | None =
     checkpoint = f"{out}/_checkpoint"
     for _ in range(2):
         streaming.start_in_degree(
-            streaming.read_chunk_stream(spark, tables_dir, glob="bib_records.parquet"), out, checkpoint
+            streaming.read_chunk_stream(spark, bib_path(tables_dir), files_per_batch=1000), out, checkpoint
         ).awaitTermination()
     return streaming.read_in_degree(spark, out)

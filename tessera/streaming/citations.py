@@ -23,13 +23,16 @@ from tessera.operators import citations
 from tessera.sources.bibliography import BIB_RECORDS_SCHEMA
 
 
-def read_chunk_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stream parquet chunk files from ``folder`` (oldest first), a few files per batch."""
+def read_chunk_stream(spark: SparkSession, path: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Stream parquet chunk files (oldest first), a few per batch; ``path`` is their folder or a single file."""
+    path = path.rstrip("/")
+    # a stream refuses the path of a single file, but not a pattern that matches one
+    pattern = path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(BIB_RECORDS_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(pattern)
     )
 
 

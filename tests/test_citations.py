@@ -154,3 +154,10 @@ def test_approximations(spark, data_dir):
         below = sum(1 for x in degrees if x < r.in_degree)
         at_most = sum(1 for x in degrees if x <= r.in_degree)
         assert below <= (r.p + 0.01) * m and at_most >= (r.p - 0.01) * m
+
+
+def test_title_keeps_a_space_before_a_trailing_line_separator(spark):
+    from tessera.functions import tagged
+
+    df = spark.createDataFrame([("abc \u0085",), (" \tabc \n",)], "record string")
+    assert [r[0] for r in df.select(tagged.title(F.col("record"))).collect()] == ["abc \u0085", "abc"]

@@ -59,3 +59,14 @@ def test_upsert_order_and_repeat_invariant(spark, data_dir, out_dir):
     tb = sorted(tuple(r) for r in paper_store.read_papers(spark, b).collect())
     assert ta == tb
     assert len({r[0] for r in ta}) == len(ta)
+
+
+def test_streams_read_a_table_kept_as_one_file_or_as_a_folder(spark, data_dir, out_dir):
+    from tessera.plans import citation_queries as queries
+
+    whole = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{whole}/bib_records.parquet").repartition(5).write.parquet(f"{out_dir}/bib_records.parquet")
+    edges, degrees = (sorted(map(tuple, df.collect())) for df in (queries.citation_edges(spark, whole).select("src", "dst"), queries.in_degree(spark, whole)))
+    for folder in (whole, out_dir):
+        assert sorted(map(tuple, queries.streaming_links_export(spark, folder).collect())) == edges
+        assert sorted(map(tuple, queries.streaming_in_degree(spark, folder).collect())) == degrees

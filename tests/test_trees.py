@@ -37,3 +37,28 @@ def test_boosted_holdout_beats_majority(spark, data_dir):
     correct = sum(r.actual == r.predicted for r in rows)
     majority = max(sum(r.actual == p for r in rows) for p in bal.PARTIES)
     assert correct >= majority
+
+
+def _parity_rows(spark, n_bits=8):
+    """Made-up rows whose label is one code bit chosen by others, which needs a deep tree."""
+    rows = [(i, i, "a" if i >> (i & 7) & 1 else "b", 2.0) for i in range(1 << n_bits)]
+    return spark.createDataFrame(rows, "row_id long, code long, label string, weight double")
+
+
+def test_trees_have_no_depth_limit_and_ignore_row_order(spark):
+    from pyspark.sql import functions as F
+
+    rows = _parity_rows(spark)
+    found = []
+    for parts in (1, 3, 7):
+        model = trees.boost_trees(rows.orderBy(F.rand(parts)).repartition(parts), 8, 3, ["a", "b"], cf=0.99)
+        found.append(sorted((r.trial, r.node, r.feature if r.feature is not None else -1, r.label) for r in model.collect()))
+    assert found[0] == found[1] == found[2]
+    assert max(node.bit_length() for _, node, _, _ in found[0]) > 7
+
+
+def test_pruning_uses_binomial_limits():
+    import numpy as np
+
+    limits = trees.error_limits(np.array([0, 0, 0, 1]), np.array([6, 9, 1, 6]))
+    assert np.allclose(limits, [0.206, 0.143, 0.750, 0.389], atol=5e-4)
