@@ -31,10 +31,21 @@ SMALLEST_CUT = 16
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Words whose ids a worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 600_000
+#: Words whose ids a task remembers; beyond that it starts afresh.
+CACHED_WORDS = 400_000
 
-_words: dict[str, dict[str, bytes]] = {}
+
+class _Words(dict):
+    """The ids of words, found on first use."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = self.encode(word)
+        return ids
 
 
 def _byte_letters() -> dict[int, str]:
@@ -56,7 +67,6 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     model, letters = tokenizer.model, _byte_letters()
-    known = _words.setdefault(tokenizer_file, {})
     # str.split also parts at these four, which are no white space to the tokenizer
     odd = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -76,18 +86,12 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
             ids = whole(text)
         return np.array(ids, dtype="<u4").tobytes()
 
+    ids_of = _Words(word).__getitem__
+
     def encode(text: str) -> bytes:
         if any(c in text for c in odd):
             return np.array(whole(text), dtype="<u4").tobytes()
-        words = text.split()
-        found = list(map(known.get, words))
-        if None in found:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for i, ids in enumerate(found):
-                if ids is None:
-                    found[i] = known.get(words[i]) or known.setdefault(words[i], word(words[i]))
-        return b"".join(found)
+        return b"".join(map(ids_of, text.split()))
 
     return encode
 
