@@ -31,8 +31,8 @@ SMALLEST_CUT = 16
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Words whose ids a task remembers; beyond that it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose ids are remembered; beyond that a task starts afresh.
+CACHED_WORDS = 600_000
 
 
 class _Words(dict):
@@ -48,6 +48,9 @@ class _Words(dict):
         return ids
 
 
+_kept: dict[str, _Words] = {}
+
+
 def _byte_letters() -> dict[int, str]:
     """How byte-level tokenizers write bytes: printable ones as they are, the others from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -55,12 +58,13 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_file: str, keep_words: bool = True) -> Callable[[str], bytes]:
     """A function from text to its ids (little-endian unsigned 32-bit) by a ``tokenizers`` file.
 
     It is for byte-level tokenizers that lower-case, drop white space and never look
     across it, so each word between white space is encoded once and remembered.
-    Plain words of Latin letters go straight to the merging model.
+    Plain words of Latin letters go straight to the merging model.  With
+    ``keep_words`` later tasks of the same worker find the words too.
     """
     from tokenizers import Tokenizer
 
@@ -86,7 +90,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
             ids = whole(text)
         return np.array(ids, dtype="<u4").tobytes()
 
-    ids_of = _Words(word).__getitem__
+    ids_of = (_kept.setdefault(tokenizer_file, _Words(word)) if keep_words else _Words(word)).__getitem__
 
     def encode(text: str) -> bytes:
         if any(c in text for c in odd):
@@ -158,7 +162,9 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
 
-def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, open_windows: int = OPEN_WINDOWS) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, open_windows: int = OPEN_WINDOWS, keep_words: bool = True
+) -> DataFrame:
     """Tokenise and pack ``docs`` (doc_id, text); one row per piece, with its ids.
 
     Returns doc_id, start (ids of the document before the piece), length, ids
@@ -167,11 +173,14 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, open_window
     text is a piece of one id.  A sequence is ``window`` long, up to
     ``SMALLEST_CUT - 1`` ids shorter, or a power of two.  Repeated rows are packed
     once each; other columns are ignored; an empty table gives no rows.
+
+    ``keep_words`` saves about a third of the CPU time, but leaves some 100 MB of words
+    in every Python worker; turn it off where other work follows in the same session.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(tokenizer_file)
+        encode = word_encoder(tokenizer_file, keep_words)
         packer = _Packer(window, open_windows, TaskContext.get().partitionId() << 32)
         for batch in batches:
             out = []
