@@ -174,8 +174,8 @@ def pack(
     ``SMALLEST_CUT - 1`` ids shorter, or a power of two.  Repeated rows are packed
     once each; other columns are ignored; an empty table gives no rows.
 
-    ``keep_words`` saves about a third of the CPU time, but leaves some 100 MB of words
-    in every Python worker; turn it off where other work follows in the same session.
+    ``keep_words`` saves encoding words again in later tasks, but leaves some 100 MB of
+    words in every Python worker; turn it off where other work follows in the same session.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
