@@ -32,6 +32,9 @@ from tessera.llm.components import connected_components
 BINS = 120
 BAND_ROWS = 5
 
+#: 64-bit words of a parity map, see :func:`parity_map`.
+MAP_WORDS = 32
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over the result."""
@@ -86,6 +89,16 @@ def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
     return key.view(np.int64)
 
 
+def parity_map(found: np.ndarray) -> np.ndarray:
+    """A set of hashes as a short bit map: each bit tells whether an odd number of them falls there.
+
+    Two maps differ in at most as many bits as the sets differ in members, so the maps
+    give a bound on the overlap that no pair exceeds.
+    """
+    odd = np.bincount((found % np.uint64(64 * MAP_WORDS)).astype(np.int64), minlength=64 * MAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """Per document the size of its shingle set, a digest of the set, and its buckets."""
 
@@ -106,14 +119,15 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the documents whose id is in ``wanted``."""
+    """(id, shingles, map) of the documents whose id is in ``wanted``."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingles(t, width).view(np.int64) for t in batch["text"]]})
+            sets = [shingles(t, width) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets], "map": [parity_map(s) for s in sets]})
 
     likely = docs.select("doc_id", "text").where(may_hold(wanted, F.col("doc_id")))
-    return likely.mapInPandas(read, "id long, shingles array<long>").join(wanted, "id", "left_semi")
+    return likely.mapInPandas(read, "id long, shingles array<long>, map array<long>").join(wanted, "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,11 +169,19 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return most * (100 + percent) >= (F.col(f"{x}.size") + F.col(f"{y}.size")) * percent
 
 
+def _maps_allow(x: str, y: str, percent: int) -> Column:
+    """Whether the parity maps of two candidates leave room for enough overlap."""
+    word = lambda name, i: F.col(f"{name}.map")[i]
+    apart = sum((F.bit_count(word(x, i).bitwiseXOR(word(y, i))) for i in range(1, MAP_WORDS)), F.bit_count(word(x, 0).bitwiseXOR(word(y, 0))))
+    both = F.col(f"{x}.size") + F.col(f"{y}.size")
+    return (both - apart) * (100 + percent) >= both * 2 * percent
+
+
 def similar_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents that share a bucket.
 
-    ``rows`` has (bucket, id), ``sets`` the (id, shingles) of the same documents, all
-    different and not empty.  The links join every two documents that chains of
+    ``rows`` has (bucket, id), ``sets`` the (id, shingles, map) of the same documents,
+    all different and not empty.  The links join every two documents that chains of
     similar pairs join; they are not all similar pairs.
     """
     rows = stored(_candidates(rows, sets, percent), "candidates")
@@ -182,10 +204,11 @@ def similar_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.mode("component_id", True).alias("main"))
         .where("low != high")
     )
-    placed = stored(placed.join(split.select("bucket", "main"), "bucket"), "unsettled")
+    placed = placed.join(split.select("bucket", "main"), "bucket").join(sets.select("id", "map"), "id")
+    placed = stored(placed, "unsettled")
     across = (
         placed.where("component_id != main").alias("x")
-        .join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component_id") != F.col("y.component_id")) & _may_link("x", "y", percent))
+        .join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component_id") != F.col("y.component_id")) & _may_link("x", "y", percent) & _maps_allow("x", "y", percent))
         .select(*pair)
         .distinct()
     )

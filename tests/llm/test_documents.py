@@ -70,6 +70,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_parity_maps_never_overstate_a_difference():
+    rng = np.random.default_rng(1)
+    for size in (1, 40, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * size, size, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in "ab")
+        apart = sum(int(x).bit_count() for x in (near_dedup.parity_map(a) ^ near_dedup.parity_map(b)).view(np.uint64))
+        assert apart <= len(np.setxor1d(a, b))
+        assert not near_dedup.parity_map(a[:0]).any()
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(docs, tokenizers_dir):
     import tiktoken
 
