@@ -264,7 +264,7 @@ def heldout_histograms(
 def cv_predictions(data: VoteData, folds: DataFrame, group_cols: Sequence[str], ks: Sequence[int]) -> DataFrame:
     """kNN predictions for each ballot from the model trained on the other folds."""
     g = list(group_cols)
-    labelled = folds.join(data.codes().select("row_id", "code"), "row_id", "inner")
+    labelled = cut_lineage(folds.join(data.codes().select("row_id", "code"), "row_id", "inner"))
     hist = heldout_histograms(data.codes(), labelled, g, data.width, max(ks))
     votes = knn.knn_votes(hist, ks, group_cols=g, positive=bal.POSITIVE_PARTY)
     return labelled.join(votes, [*g, "code"], "inner").select(
@@ -304,7 +304,8 @@ def _pick_best(summary: DataFrame, metric: str, param: str = "k") -> DataFrame:
 def bootstrap_knn_scores(data: VoteData, ks: Sequence[int]) -> DataFrame:
     """Accuracy and kappa per (resample, k), scored on each resample's out-of-bag ballots."""
     boot = resampling.bootstrap_resamples(data.valid, data.n)
-    rows = boot.join(data.codes(), "row_id", "inner")
+    # Every sweep and the scoring read the resamples: draw them once.
+    rows = cut_lineage(boot.join(data.codes(), "row_id", "inner"))
     train = _training(rows.where(F.col("weight") > 0), ["resample_id"], weight="weight")
     scored_rows = rows.where(F.col("weight") == 0)
     hist = knn.nearest_histograms(train, scored_rows, data.width, max(ks), ["resample_id"])
