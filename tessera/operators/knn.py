@@ -86,6 +86,7 @@ def distance_histograms(
     group_cols: Sequence[str] = (),
     block: int = DEFAULT_BLOCK,
     max_dist: int | None = None,
+    weights: Sequence[str] = ("weight",),
 ) -> DataFrame:
     """Training weight per (group, query code, distance, label).
 
@@ -93,13 +94,14 @@ def distance_histograms(
     ``queries``: group columns, ``code`` (duplicates allowed).
     Returns group columns, ``code``, ``dist``, ``label``, ``weight``: one
     row per distance at which some training weight lies, or, with
-    ``max_dist``, only the distances up to it.
+    ``max_dist``, only the distances up to it.  ``weights`` can name several
+    weight columns, which are summed side by side.
     """
     g = list(group_cols)
     states = (
-        train.where(F.col("weight") > 0)
+        train.where(sum(F.col(w) for w in weights) > 0)
         .groupBy(*g, F.col("code").alias("key"), "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*[F.sum(w).alias(w) for w in weights])
         .withColumn("dist", F.lit(0))
     )
     qcodes = queries.select(*g, "code").distinct()
@@ -112,6 +114,8 @@ def distance_histograms(
             F.shiftright("code", low + BITS_PER_VOTE * e).alias("prefix"),
             F.shiftright("code", low).bitwiseAND(blk).alias("ext"),
         ).distinct()
+        if j == 0:  # all states share the empty prefix; a group has at most 3^block extensions
+            ext = F.broadcast(ext)
         joined = states.withColumn("prefix", F.shiftright("key", low + BITS_PER_VOTE * e)).join(
             ext, [*g, "prefix"], "inner"
         )
@@ -123,10 +127,10 @@ def distance_histograms(
             new_key.alias("key"),
             (F.col("dist") + F.bit_count(F.col("ext").bitwiseXOR(moved))).cast("int").alias("dist"),
             "label",
-        ).agg(F.sum("weight").alias("weight"))
+        ).agg(*[F.sum(w).alias(w) for w in weights])
         if max_dist is not None:
             states = states.where(F.col("dist") <= max_dist)
-    return states.select(*g, F.col("key").alias("code"), "dist", "label", "weight")
+    return states.select(*g, F.col("key").alias("code"), "dist", "label", *weights)
 
 
 def nearest_histograms(
@@ -137,6 +141,7 @@ def nearest_histograms(
     group_cols: Sequence[str] = (),
     bounds: Sequence[int] = DEFAULT_BOUNDS,
     block: int = DEFAULT_BLOCK,
+    weights: Sequence[str] = ("weight",),
 ) -> DataFrame:
     """Distance histograms truncated to what k-NN with k <= ``k_max`` needs.
 
@@ -145,20 +150,26 @@ def nearest_histograms(
     Queries left over go to the next, larger bound; the final sweep has no
     bound, so every query is answered exactly, including queries with less
     than ``k_max`` training weight in total.
+
+    With several ``weights``, one for each fold, ``k_max`` neighbours are found
+    whichever fold is left out.
     """
     g = list(group_cols)
+    found = sum(F.sum(w) for w in weights)
+    if len(weights) > 1:
+        found -= F.greatest(*[F.sum(w) for w in weights])
     remaining = queries.select(*g, "code").distinct()
     parts: list[DataFrame] = []
     for bound in list(bounds) + [None]:
         if bound is not None and bound >= BITS_PER_VOTE * width:
             bound = None
-        hist = cut_lineage(distance_histograms(train, remaining, width, g, block, max_dist=bound))
+        hist = cut_lineage(distance_histograms(train, remaining, width, g, block, max_dist=bound, weights=weights))
         if bound is None:
             parts.append(hist)
             break
         enough = (
             hist.groupBy(*g, "code")
-            .agg(F.sum("weight").alias("_w"))
+            .agg(found.alias("_w"))
             .where(F.col("_w") >= k_max)
             .select(*g, "code")
         )

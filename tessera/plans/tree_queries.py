@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import metrics, resampling, trees
+from tessera.operators import metrics, resampling, rules, trees
 from tessera.plans.vote_queries import VoteData
 from tessera.session import cut_lineage
 from tessera.sources import ballots as bal
@@ -183,34 +183,28 @@ def rule_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per test ballot: row_id, actual, predicted.
     """
-    from tessera.operators import rules
-
     data = VoteData(spark, tables_dir)
     cut = bal.holdout_cut(data.n)
     nf = _n_features(data)
-    rule_df, default = rules.fit_rules(_rows(data, F.col("row_id") <= cut), nf)
+    found = rules.boost_rules(_rows(data, F.col("row_id") <= cut), nf, 1, bal.PARTIES)
     test = _rows(data, F.col("row_id") > cut)
-    pred = rules.predict_rules(rule_df, default, test)
+    pred = trees.predict_prefixes(found, test, nf, [], [1], classify=rules.rule_labels)
     return test.join(pred, "row_id", "inner").select("row_id", F.col("label").alias("actual"), "predicted")
 
 
+def winnowed(rows: DataFrame, n_features: int, group_cols: Sequence[str] = ()) -> DataFrame:
+    """What winnowing finds on ``rows``, split in two halves by a seeded hash of row_id."""
+    half = resampling.seeded_hash(F.lit(WINNOW_SEED), F.col("row_id")) % 2
+    return rules.winnow(rows.withColumn("half", half), n_features, group_cols)
+
+
 def winnow_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which indicators a tree needs, judged on a seeded half of the holdout training ballots.
+    """Which indicators a tree needs, judged on the holdout training ballots.
 
-    The training ballots are split in two by a seeded hash of row_id; trees
-    are fit on one half and scored on the other.
+    Trees are fit on a seeded half of these ballots and scored on the other half.
     """
-    from tessera.operators import rules
-
     data = VoteData(spark, tables_dir)
-    cut = bal.holdout_cut(data.n)
-    nf = _n_features(data)
-    train = _rows(data, F.col("row_id") <= cut).withColumn(
-        "_half", resampling.seeded_hash(F.lit(WINNOW_SEED), F.col("row_id")) % 2
-    )
-    first = train.where(F.col("_half") == 0).drop("_half")
-    second = train.where(F.col("_half") == 1).drop("_half")
-    result = rules.winnow(first, second, nf, bal.PARTIES)
+    result = winnowed(_rows(data, F.col("row_id") <= bal.holdout_cut(data.n)), _n_features(data))
     names = feature_name_table(spark, data.votes)
     return result.join(F.broadcast(names), "feature", "inner").select(
         F.col("feature_name").alias("feature"), "used", "baseline_error", "error_without", "kept"
@@ -220,6 +214,8 @@ def winnow_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 WINNOW_SEED = 12
 TREE_BOOTSTRAP_TRIALS = (1, 10, 20)
 BOOSTING_CV_TRIALS = (5, 10, 15, 20)
+#: How each kind of model is boosted, and how its table is read.
+LEARNERS = {"tree": (trees.boost_trees, trees.tree_labels), "rules": (rules.boost_rules, rules.rule_labels)}
 
 
 def _boosted_scores(
@@ -229,6 +225,7 @@ def _boosted_scores(
     group_cols: Sequence[str],
     trial_grid: Sequence[int],
     allowed: DataFrame | None = None,
+    model: str = "tree",
 ) -> DataFrame:
     """Accuracy and kappa per (group, trials) from one boosting run per group.
 
@@ -237,8 +234,9 @@ def _boosted_scores(
     """
     g = list(group_cols)
     nf = _n_features(data)
-    ensemble = trees.boost_trees(train, nf, max(trial_grid), bal.PARTIES, g, allowed=allowed)
-    votes = trees.predict_prefixes(cut_lineage(ensemble), scored, nf, g, trial_grid)
+    fit, classify = LEARNERS[model]
+    ensemble = fit(train, nf, max(trial_grid), bal.PARTIES, g, allowed=allowed)
+    votes = trees.predict_prefixes(cut_lineage(ensemble), scored, nf, g, trial_grid, classify=classify)
     preds = scored.join(votes, [*g, "row_id"]).select(*g, "trials", F.col("label").alias("actual"), "predicted")
     return metrics.kappa_by_group(preds, bal.PARTIES, [*g, "trials"])
 
@@ -259,8 +257,6 @@ def tune_boosting_repeated_cv(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _pick_best_trials(summary: DataFrame, metric: str) -> DataFrame:
-    from pyspark.sql import Window
-
     # One row per candidate; ties go to the fewer trials (the simpler model).
     order = Window.orderBy(F.col(metric).desc_nulls_last(), F.col("trials").asc())
     return summary.withColumn("is_best", F.row_number().over(order) == 1).select(
@@ -274,44 +270,36 @@ def _pick_best_trials(summary: DataFrame, metric: str) -> DataFrame:
 
 
 def tune_tree_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boosted trees over trials 1, 10, 20 with winnowing off and on, by out-of-bag accuracy.
+    """Trials 1, 10 and 20, trees or rule sets, winnowing off or on, by out-of-bag accuracy.
 
-    25 seeded bootstrap resamples; each candidate is scored on the ballots
-    its resample did not draw.  Winnowing keeps, per resample, the features
-    the resample's own first tree uses.  Both winnowing settings boost in
-    one run, keyed by (resample, winnow), so they share every job.
+    25 seeded bootstrap resamples; each candidate is scored on the ballots its
+    resample did not draw.  Winnowing judges each resample by itself.  Equal
+    accuracies go to fewer trials, then trees, then winnowed features.
     """
     data = VoteData(spark, tables_dir)
     nf = _n_features(data)
     boot = resampling.bootstrap_resamples(data.valid, data.n)
-    rows = cut_lineage(boot.join(data.codes(), "row_id", "inner"))
-    train = rows.where(F.col("weight") > 0).select(
-        "resample_id", "row_id", "code", F.col("party").alias("label"), F.col("weight").cast("double").alias("weight")
-    )
-    scored = rows.where(F.col("weight") == 0).select(
-        "resample_id", "row_id", "code", F.col("party").alias("label"), F.lit(1.0).alias("weight")
+    rows = cut_lineage(
+        boot.join(data.codes(), "row_id", "inner").select(
+            "resample_id", "row_id", "code", F.col("party").alias("label"), F.col("weight").cast("double").alias("weight")
+        )
     )
-    first_trees = trees.fit_trees(train, nf, ["resample_id"])
-    used = first_trees.where(F.col("feature").isNotNull()).select("resample_id", "feature").distinct()
-    every = train.select("resample_id").distinct().select(
-        "resample_id", F.explode(F.sequence(F.lit(0), F.lit(nf - 1))).alias("feature")
-    )
-    allowed = every.withColumn("winnow", F.lit(False)).unionByName(used.withColumn("winnow", F.lit(True)))
+    train, scored = rows.where("weight > 0"), rows.where("weight = 0")
+    judged = winnowed(train, nf, ["resample_id"])
     both = F.explode(F.array(F.lit(False), F.lit(True))).alias("winnow")
-    scores = _boosted_scores(
-        data,
-        train.select(both, "*"),
-        scored.select(both, "*"),
-        ["resample_id", "winnow"],
-        TREE_BOOTSTRAP_TRIALS,
-        allowed,
-    )
-    summary = metrics.summarise_scores(scores, ["trials", "winnow"])
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.col("accuracy_mean").desc_nulls_last(), F.col("trials").asc(), F.col("winnow").desc())
+    allowed = cut_lineage(judged.select("resample_id", "feature", "kept", both).where("kept or not winnow").drop("kept"))
+    groups = ["resample_id", "winnow"]
+    scores = [
+        _boosted_scores(data, train.select(both, "*"), scored.select(both, "*"), groups, TREE_BOOTSTRAP_TRIALS, allowed, model)
+        .withColumn("model", F.lit(model))
+        for model in LEARNERS
+    ]
+    summary = metrics.summarise_scores(scores[0].unionByName(scores[1]), ["trials", "model", "winnow"])
+    # Twelve rows: one per candidate.
+    order = Window.orderBy(F.desc_nulls_last("accuracy_mean"), "trials", F.desc("model"), F.desc("winnow"))
     return summary.withColumn("is_best", F.row_number().over(order) == 1).select(
         F.col("trials").cast("int").alias("trials"),
+        "model",
         "winnow",
         "accuracy_mean",
         "accuracy_sd",

@@ -221,43 +221,24 @@ def knn_neighbors(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataF
 # --------------------------------------------------------------------------
 
 
-def heldout_histograms(
-    everyone: DataFrame, labelled: DataFrame, group_cols: Sequence[str], width: int, k_max: int
-) -> DataFrame:
-    """Histograms for each held-out group scored by a model trained on the rest.
-
-    ``everyone``: code and party of every ballot, once.  ``labelled``: group
-    columns, code and party; the ballots of one group are held out
-    together.  The histogram against all ballots is computed once; each
-    group's own contribution is computed from its ballots only and
-    subtracted, so no group's complement is ever materialised.
-
-    Truncation: the all-ballot histogram is cut where every query has
-    reached ``k_max`` plus the largest held-out group weight, so after
-    subtracting any group's own ballots at least ``k_max`` remain inside.
+def heldout_histograms(labelled: DataFrame, group_cols: Sequence[str], width: int, k_max: int) -> DataFrame:
+    """Histograms for each held-out fold scored by a model trained on the other folds.
+
+    ``labelled``: group columns with ``fold`` among them, code and party.  Each fold's
+    training weight is summed in a column of its own, so one search serves all folds: a
+    ballot's histogram is the sum over all columns but its own fold's.
     """
-    g = list(group_cols)
-    own = _training(labelled, g)
-    queries = own.select(*g, "code").distinct()
-    # Largest held-out weight, a small aggregate over the groups.
-    largest_group = own.groupBy(*g).agg(F.sum("weight").alias("w")).agg(F.max("w")).first()[0] or 0
-    h_all = knn.nearest_histograms(
-        _training(everyone), queries.select("code"), width, k_max + int(largest_group)
-    )
-    h_own = knn.distance_histograms(own, queries, width, group_cols=g)
-    plus = queries.join(h_all, "code", "inner").select(*g, "code", "dist", "label", "weight")
-    # Only distances the truncated histogram still covers are subtracted.
-    reach = h_all.groupBy("code").agg(F.max("dist").alias("_reach"))
-    minus = (
-        h_own.join(reach, "code", "inner")
-        .where(F.col("dist") <= F.col("_reach"))
-        .select(*g, "code", "dist", "label", (-F.col("weight")).alias("weight"))
-    )
+    g = [c for c in group_cols if c != "fold"]
+    folds = {f"fold_{f}": (F.col("fold") == f).cast("int") for f in range(1, resampling.FOLDS + 1)}
+    train = labelled.select(*g, "code", F.col("party").alias("label"), *[is_in.alias(name) for name, is_in in folds.items()])
+    hist = knn.nearest_histograms(train, labelled, width, k_max, g, weights=list(folds))
+    own = F.element_at(F.array(*folds), F.col("fold"))
+    others = sum(F.col(name) for name in folds) - own
+    held_out = labelled.select(*group_cols, "code").distinct()
     return (
-        plus.unionByName(minus)
-        .groupBy(*g, "code", "dist", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") > 0)
+        held_out.join(hist, [*g, "code"])
+        .select(*group_cols, "code", "dist", "label", others.alias("weight"))
+        .where("weight > 0")
     )
 
 
@@ -265,7 +246,7 @@ def cv_predictions(data: VoteData, folds: DataFrame, group_cols: Sequence[str],
     """kNN predictions for each ballot from the model trained on the other folds."""
     g = list(group_cols)
     labelled = cut_lineage(folds.join(data.codes().select("row_id", "code"), "row_id", "inner"))
-    hist = heldout_histograms(data.codes(), labelled, g, data.width, max(ks))
+    hist = heldout_histograms(labelled, g, data.width, max(ks))
     votes = knn.knn_votes(hist, ks, group_cols=g, positive=bal.POSITIVE_PARTY)
     return labelled.join(votes, [*g, "code"], "inner").select(
         *g, "k", "row_id", F.col("party").alias("actual"), "predicted"

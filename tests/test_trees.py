@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.operators import trees
+from tessera.operators import rules, trees
 from tessera.plans import tree_queries as tq
 from tessera.plans.vote_queries import VoteData
 from tessera.sources import ballots as bal
@@ -62,3 +62,33 @@ def test_pruning_uses_binomial_limits():
 
     limits = trees.error_limits(np.array([0, 0, 0, 1]), np.array([6, 9, 1, 6]))
     assert np.allclose(limits, [0.206, 0.143, 0.750, 0.389], atol=5e-4)
+
+
+def test_rule_sets_drop_needless_conditions_and_fall_back(spark):
+    # Made-up rows: label is 'b' when features 0 and 1 are set; features 2 and 3 say nothing.
+    rows = spark.createDataFrame(
+        [(i, i, "b" if i >= 12 else "a", 10.0) for i in range(16)], "row_id long, code long, label string, weight double"
+    )
+    found = rules.boost_rules(rows, 4, 1)
+    table = {(r.mask, r.value, r.label) for r in found.collect()}
+    assert table == {(12, 12, "b"), (8, 0, "a"), (4, 0, "a"), (0, 0, "a")}
+    pred = trees.predict_prefixes(found, rows, 4, [], [1], classify=rules.rule_labels)
+    assert {r.row_id for r in pred.where("predicted = 'b'").collect()} == {12, 13, 14, 15}
+
+
+def test_winnowing_keeps_one_of_two_equal_features(spark):
+    # Made-up rows: features 0 and 1 both equal the label, feature 2 is noise.
+    rows = spark.createDataFrame(
+        [(g, (6 if i % 2 else 0) + i // 2 % 2, "b" if i % 2 else "a", 1.0, i // 4 % 2) for g in (1, 2) for i in range(80)],
+        "g int, code long, label string, weight double, half int",
+    )
+    kept = rules.winnow(rows, 3, ["g"]).where("kept").collect()
+    assert [(r.g, r.feature) for r in sorted(kept)] == [(1, 0), (2, 0)]
+
+
+def test_tuning_covers_the_whole_grid(spark, data_dir):
+    found = tq.tune_tree_bootstrap(spark, os.path.join(data_dir, "sf0.001")).collect()
+    grid = {(t, m, w) for t in (1, 10, 20) for m in ("tree", "rules") for w in (False, True)}
+    assert {(r.trials, r.model, r.winnow) for r in found} == grid and len(found) == 12
+    assert sum(r.is_best for r in found) == 1
+    assert next(r for r in found if r.is_best).accuracy_mean == max(r.accuracy_mean for r in found) > 0.6
