@@ -92,3 +92,38 @@ def test_tuning_covers_the_whole_grid(spark, data_dir):
     assert {(r.trials, r.model, r.winnow) for r in found} == grid and len(found) == 12
     assert sum(r.is_best for r in found) == 1
     assert next(r for r in found if r.is_best).accuracy_mean == max(r.accuracy_mean for r in found) > 0.6
+
+
+def test_large_groups_give_the_same_models_without_one_task_holding_them(spark):
+    # Made-up rows: group 1 has 256 patterns with noisy labels, group 2 only 12.
+    label = lambda i: "b" if (i >> 3 & 1 and i >> (i & 1) & 4) or i * 7919 % 11 == 0 else "a"
+    rows = spark.createDataFrame(
+        [(g, i, i, label(i), 1.0 + i % 3, i * 31 // 7 % 2) for g, n in ((1, 256), (2, 12)) for i in range(n)],
+        "g int, row_id long, code long, label string, weight double, half int",
+    )
+    plain = lambda df: sorted(tuple(round(x, 6) if isinstance(x, float) else str(x) for x in r) for r in df.collect())
+    for fit in (
+        lambda held: trees.boost_trees(rows, 8, 3, ["a", "b"], ["g"], held=held),
+        lambda held: rules.boost_rules(rows.where("g = 1"), 8, 1, held=held),
+        lambda held: rules.winnow(rows, 8, ["g"], held=held),
+    ):
+        assert plain(fit(40)) == plain(fit(10_000))
+
+    def learn(data, n_labels, usable):
+        assert data.size <= 40 or isinstance(data, trees.Spread)
+        return [(0, data.size)], lambda codes, bits: codes * 0
+
+    found = trees.boost(rows, 8, 1, learn, "label string, size int", ["a", "b"], ["g"], held=40)
+    assert {(r.g, r["size"]) for r in found.collect()} == {(1, 256), (2, 12)}
+
+
+def test_many_codes_are_scored_in_several_tasks(spark):
+    rows = _parity_rows(spark)
+    model = trees.boost_trees(rows, 8, 2, ["a", "b"], cf=0.99)
+
+    def classify(nodes, names, codes, bits):
+        assert len(codes) < 128
+        return trees.tree_labels(nodes, names, codes, bits)
+
+    votes = [trees.predict_prefixes(model, rows, 8, [], [1, 2], **how).collect() for how in ({}, {"classify": classify, "held": 40})]
+    assert sorted(votes[0]) == sorted(votes[1]) and len(votes[0]) == 512
