@@ -58,6 +58,6 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
-def sampled(key: Column, share: float, salt: str = "") -> Column:
+def sampled(key: Column, share: float | Column, salt: str = "") -> Column:
     """True for about ``share`` of all keys, always the same ones."""
     return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1_000_000)) < share * 1_000_000

@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 NGRAM = 3
 UNDETERMINED = "und"
 
-#: About how many labelled documents the prototypes are bundled from.
+#: About how many labelled documents of each language its prototype is bundled from.
 TRAINING_ROWS = 20_000
 
 _GAPS = re.compile(r"[\W\d_]+")
@@ -70,14 +70,21 @@ def _normed(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length == 0, 1, length)
 
 
+def _labelled_sample(docs: DataFrame, max_rows: int) -> DataFrame:
+    """All labelled documents of each language, or about ``max_rows`` where it has more."""
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = labelled.groupBy("lang").agg((max_rows / F.greatest(F.lit(max_rows), F.count("*"))).alias("share"))
+    return labelled.join(F.broadcast(shares), "lang").where(sampled(F.col("doc_id"), F.col("share")))
+
+
 def learn_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """A prototype for each language in ``docs`` (doc_id, text, lang).
 
-    Of more than ``max_rows`` labelled documents about that many are used, chosen by
-    a hash of doc_id.  Rows without language or text teach nothing.
+    Of a language with more than ``max_rows`` documents about that many are used, chosen
+    by a hash of doc_id, and of any other language all.  Rows without language or text
+    teach nothing.
     """
-    labelled = docs.where("lang is not null and text is not null")
-    sample = labelled.where(sampled(F.col("doc_id"), max_rows / max(max_rows, labelled.count())))
+    sample = _labelled_sample(docs, max_rows)
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -137,6 +137,12 @@ def test_languages_from_text_alone(spark):
 
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(i, "der hund und die katze" if i < 2 else "the cat sat with that thing", "de" if i < 2 else "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language_id.learn_languages(docs, max_rows=40)) == {"de", "en"}
+
+
     read = lambda name: spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
     return read("documents").select("doc_id", "text"), read("labels")
 
