@@ -26,6 +26,10 @@ UNDETERMINED = "und"
 #: About how many labelled documents of each language its prototype is bundled from.
 TRAINING_ROWS = 20_000
 
+#: About how many labelled documents of each language show what scores its texts reach,
+#: how many at least are compared as texts of one length, and the share that may score too low.
+SCORED_ROWS, GROUP_ROWS, LOST_SHARE = 5_000, 1_000, 0.001
+
 _GAPS = re.compile(r"[\W\d_]+")
 
 
@@ -128,6 +132,25 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return identify(text)
 
 
+def least_score(docs: DataFrame, text: Column, prototypes: dict[str, np.ndarray], max_rows: int = SCORED_ROWS) -> Column:
+    """The score that a text of this length needs to count as one in a learned language.
+
+    Short texts score low in any language, so labelled documents (about ``max_rows`` of
+    each language) are grouped by length, at least ``GROUP_ROWS`` to a group.  All but
+    ``LOST_SHARE`` of a group reach its least score.
+    """
+    sample = _labelled_sample(docs, max_rows).where(F.length("text") > 0)
+    scored = sample.select(F.length("text").alias("length"), language_of(F.col("text"), prototypes)["score"].alias("score")).toPandas()
+    scored = scored[scored["score"] > 0].sort_values(["length", "score"])
+    least = F.lit(0.0)
+    for rows in np.array_split(np.arange(len(scored)), min(20, max(1, len(scored) // GROUP_ROWS))):
+        if len(rows):
+            group = scored.iloc[rows]
+            score = float(np.quantile(group["score"], LOST_SHARE, method="lower"))
+            least = F.when(F.length(text) >= int(group["length"].iloc[0]), score).otherwise(least)
+    return F.greatest(least, F.lit(1e-9))  # a text without letters has 0
+
+
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the documents."""
     docs = table(spark, tables_dir, "documents")

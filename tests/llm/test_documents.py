@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score double, bucket string, kept string, owner string"
@@ -148,6 +149,16 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
 
 
 @pytest.mark.parametrize("query, label", [(quality.predicted_quality, "quality"), (toxicity.predicted_toxicity, "toxic")])
+def test_texts_in_a_language_without_labels_are_left_out(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 3 = 0 and text rlike '[a-z]'").repartition(8)
+    unlabelled = docs.withColumn("lang", exact_dedup.F.expr("nullif(lang, 'fr')"))
+    kept = corpus_pipeline.language_stage(spark, unlabelled, "").selectExpr("lang is null as french", "length(text) > 400 as long")
+    count = lambda df: {(r[0], r[1]): r[2] for r in df.groupBy("french", "long").count().collect()}
+    left, every = count(kept), count(unlabelled.selectExpr("lang is null as french", "length(text) > 400 as long"))
+    assert left[False, True] >= 0.995 * every[False, True] and left[False, False] >= 0.98 * every[False, False]
+    assert left.get((True, True), 0) < 0.5 * every[True, True], (left, every)
+
+
 def test_models_hold_on_documents_they_did_not_learn_from(spark, data_dir, labelled, query, label):
     found = query(spark, f"{data_dir}/sf0.1").where("held_out").join(labelled[1], "doc_id").where(f"{label} is not null")
     right = found.selectExpr(f"avg(cast(predicted = {label} as double))").first()[0]
