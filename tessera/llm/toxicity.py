@@ -41,6 +41,9 @@ SHORTEST, LONGEST = 4, 9
 #: A term's least log odds, and its least likelihood ratio against chance.
 LEAST_ODDS, LEAST_EVIDENCE = 2.5, 22.0
 
+#: In so many toxic texts a term has to occur, however many there are.
+LEAST_TEXTS = 3
+
 
 class _Folding(dict):
     """A translation table that fills itself: look-alikes, lower case, and spaces for the rest."""
@@ -66,15 +69,14 @@ def _terms(text: str) -> set[str]:
     return found.union(f" {w[:n]}" for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1))
 
 
-def _document_counts(docs: DataFrame, only: set[str] | None = None) -> DataFrame:
+def _document_counts(docs: DataFrame) -> DataFrame:
     """In how many texts each term occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                terms = _terms(text or "")
-                found.update(terms if only is None else terms & only)
+                found.update(_terms(text or ""))
                 if len(found) > 500_000:
                     yield pd.DataFrame({"term": list(found), "n": list(found.values())})
                     found.clear()
@@ -126,6 +128,23 @@ def _evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
     return 2 * (part(toxic, n_toxic) + part(clean, n_clean))
 
 
+def _odds(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
+    return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
+
+
+def _telling_terms(toxic: DataFrame, clean: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Terms that odds and evidence both admit, with their toxic and clean texts: (term, n, n_clean)."""
+
+    def admit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = ((t, c, n_toxic, n_clean) for t, c in zip(batch["n"].tolist(), batch["n_clean"].tolist(), strict=True))
+            yield batch[np.array([_odds(*c) > LEAST_ODDS and _evidence(*c) > LEAST_EVIDENCE for c in counts], bool)]
+
+    often = _document_counts(toxic).where(F.col("n") >= LEAST_TEXTS)
+    both = often.join(_document_counts(clean).withColumnRenamed("n", "n_clean"), "term", "left").fillna(0, ["n_clean"])
+    return both.mapInPandas(admit, "term string, n long, n_clean long")
+
+
 def _choose(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
     """Terms with their log odds; a longer one only where it says clearly more than its beginning.
 
@@ -135,7 +154,7 @@ def _choose(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean:
     chosen: dict[str, float] = {}
     for term in sorted(toxic, key=lambda t: (len(t), t)):
         seen = clean.get(term, 0)
-        odds = math.log((toxic[term] + 0.5) / (n_toxic + 1)) - math.log((seen + 0.5) / (n_clean + 1))
+        odds = _odds(toxic[term], seen, n_toxic, n_clean)
         shorter = max((chosen[term[:n]] for n in range(2, len(term)) if term[:n] in chosen), default=0.0)
         if odds > max(LEAST_ODDS, shorter + 0.7) and _evidence(toxic[term], seen, n_toxic, n_clean) > LEAST_EVIDENCE:
             chosen[term] = odds
@@ -161,10 +180,10 @@ def learn_toxicity(
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     toxic, clean = (texts.where(F.col("toxic") == kind) for kind in (1, 0))
     n_toxic, n_clean = (max(1, round(sizes.get(k, 0) * share(k))) for k in (1, 0))
-    # a term in fewer texts is chance; so few pass that they can be held here
-    often = {r["term"]: r["n"] for r in _document_counts(toxic).where(F.col("n") >= max(3, n_toxic // 200)).collect()}
-    rare = {r["term"]: r["n"] for r in _document_counts(clean, set(often)).collect()}
-    model = ToxicityModel(_choose(often, rare, n_toxic, n_clean), exceptions)
+    # so few terms pass that they can be held here
+    found = _telling_terms(toxic, clean, n_toxic, n_clean).collect()
+    seen = ({r["term"]: r[n] for r in found} for n in ("n", "n_clean"))
+    model = ToxicityModel(_choose(*seen, n_toxic, n_clean), exceptions)
 
     def points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()

@@ -175,5 +175,13 @@ def test_toxic_terms_are_found_in_disguise_and_exceptions_are_not():
 
 
 def test_a_text_digest_covers_the_whole_text(docs):
+def test_a_rare_insult_is_learned_from_many_texts(spark):
+    # made-up insults: one in most toxic texts, one in 20 of 5,000
+    text = lambda i: "some plain words" if i % 2 else "you zorblat" if i < 40 else "you grimwit"
+    docs = spark.createDataFrame([(i, text(i), 1 - i % 2) for i in range(10_000)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text")).lexicon
+    assert any(" zorblat ".startswith(term) for term in lexicon)
+
+
     found = by_id(exact_dedup.deduplicate(docs), "digest")
     assert found[13][0] == hashlib.sha256(LONG.lower().encode()).hexdigest() != found[14][0]
