@@ -44,9 +44,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress non-negative numbers below 2**24 + 255, best if most are small."""
+    """Compress non-negative numbers below 2**32 + 255, best if most are small."""
     small = np.minimum(numbers, 255).astype(np.uint8)
-    large = (numbers[numbers >= 255] - 255).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+    large = (numbers[numbers >= 255] - 255).astype("<u4").view(np.uint8).reshape(-1, 4)
     head = np.array([len(numbers)], dtype="<i8").tobytes()
     return zstandard.compress(head + small.tobytes() + large.T.tobytes(), 3)
 
@@ -54,9 +54,9 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
 def unpack_numbers(packed: bytes) -> np.ndarray:
     raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
     n = int(raw[:8].view("<i8")[0])
-    numbers = raw[8 : 8 + n].astype(np.int32)
-    planes = raw[8 + n :].reshape(3, -1).astype(np.int32)
-    numbers[numbers == 255] += planes[0] | planes[1] << 8 | planes[2] << 16
+    large = np.ascontiguousarray(raw[8 + n :].reshape(4, -1).T).view("<u4").ravel()
+    numbers = raw[8 : 8 + n].astype(np.int64 if large.max(initial=0) >= 2**31 - 255 else np.int32)
+    numbers[numbers == 255] += large.astype(numbers.dtype)
     return numbers
 
 

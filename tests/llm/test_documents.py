@@ -95,8 +95,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, tokenizers_di
 
 
 def test_number_and_string_packing_round_trips():
-    numbers = np.array([0, 254, 255, 256, 70_000, 2**24])
-    assert byte_bpe.unpack_numbers(byte_bpe.pack_numbers(numbers)).tolist() == numbers.tolist()
+    for most in (3, 2**24, 2**24 + 255, 2**31 - 1, 2**32):
+        numbers = np.array([0, 254, 255, 256, 70_000, most])
+        assert byte_bpe.unpack_numbers(byte_bpe.pack_numbers(numbers)).tolist() == numbers.tolist()
     assert byte_bpe.unpack_strings(byte_bpe.pack_strings([b"", b"a", b"x" * 999])) == [b"", b"a", b"x" * 999]
 
 
@@ -136,19 +137,18 @@ def test_languages_from_text_alone(spark):
     assert {r[0] for r in asked.select(language_id.language_of(asked["text"], {})["lang_pred"]).collect()} == {"und"}
 
 
-@pytest.fixture(scope="module")
-def labelled(spark, data_dir):
 def test_a_rare_language_is_learned_beside_a_common_one(spark):
     rows = [(i, "der hund und die katze" if i < 2 else "the cat sat with that thing", "de" if i < 2 else "en") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert set(language_id.learn_languages(docs, max_rows=40)) == {"de", "en"}
 
 
+@pytest.fixture(scope="module")
+def labelled(spark, data_dir):
     read = lambda name: spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
     return read("documents").select("doc_id", "text"), read("labels")
 
 
-@pytest.mark.parametrize("query, label", [(quality.predicted_quality, "quality"), (toxicity.predicted_toxicity, "toxic")])
 def test_texts_in_a_language_without_labels_are_left_out(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 3 = 0 and text rlike '[a-z]'").repartition(8)
     unlabelled = docs.withColumn("lang", exact_dedup.F.expr("nullif(lang, 'fr')"))
@@ -159,6 +159,7 @@ def test_texts_in_a_language_without_labels_are_left_out(spark, data_dir):
     assert left.get((True, True), 0) < 0.5 * every[True, True], (left, every)
 
 
+@pytest.mark.parametrize("query, label", [(quality.predicted_quality, "quality"), (toxicity.predicted_toxicity, "toxic")])
 def test_models_hold_on_documents_they_did_not_learn_from(spark, data_dir, labelled, query, label):
     found = query(spark, f"{data_dir}/sf0.1").where("held_out").join(labelled[1], "doc_id").where(f"{label} is not null")
     right = found.selectExpr(f"avg(cast(predicted = {label} as double))").first()[0]
@@ -174,7 +175,6 @@ def test_toxic_terms_are_found_in_disguise_and_exceptions_are_not():
     assert weight("") == 0
 
 
-def test_a_text_digest_covers_the_whole_text(docs):
 def test_a_rare_insult_is_learned_from_many_texts(spark):
     # made-up insults: one in most toxic texts, one in 20 of 5,000
     text = lambda i: "some plain words" if i % 2 else "you zorblat" if i < 40 else "you grimwit"
@@ -183,5 +183,6 @@ def test_a_rare_insult_is_learned_from_many_texts(spark):
     assert any(" zorblat ".startswith(term) for term in lexicon)
 
 
+def test_a_text_digest_covers_the_whole_text(docs):
     found = by_id(exact_dedup.deduplicate(docs), "digest")
     assert found[13][0] == hashlib.sha256(LONG.lower().encode()).hexdigest() != found[14][0]
