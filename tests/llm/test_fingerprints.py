@@ -22,7 +22,7 @@ def test_likeness_is_close_to_the_exact_overlap(spark):
         exact = len(np.intersect1d(x, y)) / len(np.union1d(x, y))
         assert abs(r.found - exact) < 0.12, (len(x), exact, r.found)
         assert r.a != r.b or r.found == 1
-        assert len(r.x) == fingerprints.BINS
+        assert len(r.x) == fingerprints.BINS // 2
 
 
 def test_texts_without_words(spark):
@@ -33,6 +33,6 @@ def test_texts_without_words(spark):
 
 
 def test_texts_of_one_shingle_are_told_apart():
-    found = fingerprints.digits([np.array([i * 0x9E3779B97F4A7C15 % 2**64], np.uint64) for i in range(1, 200)])
-    same = [np.mean([a == b for a, b in zip(found[0], other, strict=True)]) for other in found[1:]]
-    assert max(same) < 0.2
+    found = fingerprints.packed_bits([np.array([i * 0x9E3779B97F4A7C15 % 2**64], np.uint64) for i in range(1, 200)])
+    digits = [np.array(list(f.hex())) for f in found]
+    assert max(np.mean(digits[0] == other) for other in digits[1:]) < 0.2
