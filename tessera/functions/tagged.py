@@ -44,3 +44,25 @@ def clean_text_field(text: Column) -> Column:
     Used before writing tab-separated text so a field cannot break a line.
     """
     return F.translate(text, "\t\r\n", "   ")
+
+
+def _line_after(record: Column, tag: str) -> Column:
+    """The text after the record's first ``tag`` up to the end of its line; NULL without the tag."""
+    return F.when(F.instr(record, tag) > 0, F.regexp_extract(record, f"{tag}([^\\n\\r]*)", 1))
+
+
+def authors(record: Column) -> Column:
+    """The distinct names on the first ``#@`` line, trimmed like titles; empty names are dropped."""
+    names = F.split(_line_after(record, "#@"), ",", -1)
+    trimmed = F.transform(names, lambda name: F.regexp_replace(name, EDGE_CONTROL_PATTERN, ""))
+    return F.array_distinct(F.filter(trimmed, lambda name: name != ""))
+
+
+def year(record: Column) -> Column:
+    """The four digits right after the first ``#t``, as a number; NULL if they are none."""
+    return F.regexp_extract(record, "#t([0-9]{4})?", 1).try_cast("int")
+
+
+def venue(record: Column) -> Column:
+    """The first ``#c`` line, trimmed like titles."""
+    return F.regexp_replace(_line_after(record, "#c"), EDGE_CONTROL_PATTERN, "")

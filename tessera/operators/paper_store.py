@@ -7,26 +7,26 @@ the maximum of a total order is associative and commutative, so merging
 batches in any split, in any order, or merging one batch twice gives the
 same table.
 
-Storage: each merge writes a complete new version of the table as a
-``version=<n>`` partition of one parquet folder and the readers take the
-highest version.  Writing a new version instead of overwriting the folder
-being read keeps a failed merge from damaging the current table.
+The table lies in parts by paper id (see ``snapshots``): a merge rewrites the
+parts that its papers belong to, and readers see complete merges only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators import citations
+from tessera.operators.snapshots import Snapshots
 
 PAPER_COLUMNS = ("paper_id", "title", "refs", "rec_id", "piece_no", "harvested_at")
+PAPERS = "paper_id string, title string, refs array<string>, rec_id bigint, piece_no int, harvested_at timestamp"
 # Stand-in for a missing harvest time: earlier than any real one.
 EARLIEST = "0001-01-01 00:00:00"
 
 
-def _version_order():
+def version_order() -> Column:
+    """What decides between two records of a paper: the later harvest, then the larger place in the dump."""
     return F.struct(
         F.coalesce(F.col("harvested_at"), F.to_timestamp(F.lit(EARLIEST))).alias("t"),
         F.col("rec_id").alias("r"),
@@ -34,16 +34,16 @@ def _version_order():
     )
 
 
-def latest_versions(papers: DataFrame) -> DataFrame:
-    """One row per paper_id: the record with the latest (harvested_at, rec_id, piece_no).
+def latest_versions(papers: DataFrame, columns: tuple[str, ...] = PAPER_COLUMNS) -> DataFrame:
+    """One row per paper_id: ``columns`` of the record with the latest (harvested_at, rec_id, piece_no).
 
     ``max_by`` is a partial aggregate, so a paper re-harvested many times is
     reduced map-side before the shuffle.
     """
     usable = papers.where(F.col("paper_id").isNotNull() & (F.col("paper_id") != ""))
-    row = F.struct(*[F.col(c) for c in PAPER_COLUMNS])
-    best = usable.groupBy("paper_id").agg(F.max_by(row, _version_order()).alias("best"))
-    return best.select(*[F.col(f"best.{c}").alias(c) for c in PAPER_COLUMNS])
+    row = F.struct(*[F.col(c) for c in columns])
+    best = usable.groupBy("paper_id").agg(F.max_by(row, version_order()).alias("best"))
+    return best.select(*[F.col(f"best.{c}").alias(c) for c in columns])
 
 
 def batch_papers(chunks: DataFrame) -> DataFrame:
@@ -51,39 +51,17 @@ def batch_papers(chunks: DataFrame) -> DataFrame:
     return citations.papers_from_chunks(chunks, keep=("harvested_at",)).select(*PAPER_COLUMNS)
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """Highest version in the table folder, or None for a missing table."""
-    try:
-        row = spark.read.parquet(table_path).agg(F.max("version")).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return None if row is None or row[0] is None else int(row[0])
-
-
-def read_papers(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current paper table (latest version)."""
-    version = current_version(spark, table_path)
-    if version is None:
-        return spark.createDataFrame(
-            [],
-            "paper_id string, title string, refs array<string>, rec_id bigint, piece_no int, harvested_at timestamp",
-        )
-    return spark.read.parquet(table_path).where(F.col("version") == version).select(*PAPER_COLUMNS)
-
-
-def merge_batch(spark: SparkSession, table_path: str, chunks: DataFrame) -> int:
-    """Upsert one batch of raw chunks into the table; returns the new version."""
-    version = current_version(spark, table_path)
-    incoming = batch_papers(chunks)
-    merged_input = incoming if version is None else read_papers(spark, table_path).unionByName(incoming)
-    merged = latest_versions(merged_input)
-    new_version = 0 if version is None else version + 1
-    (
-        merged.withColumn("version", F.lit(new_version))
-        .write.mode("append")
-        .partitionBy("version")
-        .parquet(table_path)
-    )
-    return new_version
+def _store(spark: SparkSession, folder: str) -> Snapshots:
+    return Snapshots(spark, folder, {"papers": PAPERS})
+
+
+def read_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The current paper table."""
+    return _store(spark, folder).read("papers")
+
+
+def merge_batch(spark: SparkSession, folder: str, chunks: DataFrame) -> None:
+    """Upsert one batch of raw chunks into the table."""
+    store, incoming = _store(spark, folder), latest_versions(batch_papers(chunks))
+    parts = store.touched(incoming)
+    store.write({"papers": (latest_versions(store.read("papers", parts).unionByName(incoming)), parts)})

@@ -53,3 +53,18 @@ def ordered_position(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def running_total(df: DataFrame, order_cols: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows that come before in ``order_cols``.
+
+    Like :func:`ordered_position`, with amounts in place of single rows.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order_cols).withColumn("_range", F.spark_partition_id()))
+    preceding = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each range
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_range", F.coalesce(F.sum("_sum").over(preceding(Window.orderBy("_range"))), F.lit(0)).alias("_offset"))
+    local = F.coalesce(F.sum(value).over(preceding(Window.partitionBy("_range").orderBy(*order_cols))), F.lit(0))
+    return ranged.withColumn(name, local).join(offsets, "_range").withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import citations, pagerank
+from tessera.operators import citations, graph_store, impact, loops, pagerank, paper_store, related
 from tessera.plans import citation_job
-from tessera.session import scratch_path
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.bibliography import read_bib_records, split_records
 
 
@@ -36,8 +36,12 @@ def paper_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return citations.papers_from_chunks(_chunks(spark, tables_dir))
 
 
-def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return citations.records_without_id(_chunks(spark, tables_dir))
+def malformed_record_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the records without a usable paper id to a table of their own, and return it."""
+    refused = citations.records_without_id(_chunks(spark, tables_dir))
+    out = out or scratch_path(spark, "malformed_records")
+    refused.write.parquet(out)
+    return spark.read.schema(refused.schema).parquet(out)
 
 
 def citing_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +175,6 @@ def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
 
 def paper_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Merge the dump into a paper table, merge it again (a no-op), return the table."""
-    from tessera.operators import paper_store
-
     table = table or scratch_path(spark, "paper_upsert")
     chunks = _chunks(spark, tables_dir)
     paper_store.merge_batch(spark, table, chunks)
@@ -180,6 +182,36 @@ def paper_upsert(spark: SparkSession, tables_dir: str, table: str | None = None)
     return paper_store.read_papers(spark, table)
 
 
+def citation_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of papers that cite one another in a circle."""
+    return loops.citation_loops(_edges(spark, tables_dir))
+
+
+def related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each cited paper the ten papers most often cited together with it."""
+    return related.related_papers(_edges(spark, tables_dir))
+
+
+def citation_graph_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep a stored citation graph current: the earlier half of the harvest arrives first, then the whole dump."""
+    folder = folder or scratch_path(spark, "citation_graph")
+    chunks = _chunks(spark, tables_dir)
+    half = chunks.agg(F.percentile_approx("harvested_at", 0.5)).first()[0]
+    graph_store.merge_batch(spark, folder, chunks.where(F.col("harvested_at") <= F.lit(half)))
+    graph_store.merge_batch(spark, folder, chunks)
+    return graph_store.read_graph(spark, folder)
+
+
+def author_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers, citations and h-index of every author."""
+    return impact.author_impact(cut_lineage(impact.current_papers(_chunks(spark, tables_dir))))
+
+
+def venue_impact_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-year impact factor of every journal and conference, year by year."""
+    return impact.venue_impact(cut_lineage(impact.current_papers(_chunks(spark, tables_dir))))
+
+
 def streaming_links_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the dump's chunks into <out>/links, restart once, and read the lines back."""
     from tessera.streaming import citations as streaming

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import knn, metrics, resampling
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources import ballots as bal
 
 KNN_K = 10
@@ -61,8 +61,18 @@ class VoteData:
 # --------------------------------------------------------------------------
 
 
-def ballot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return VoteData(spark, tables_dir).valid
+def ballot_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Valid ballots, numbered in file order; invalid ones are written to a quarantine table."""
+    data = VoteData(spark, tables_dir)
+    bal.quarantined_ballots(data.raw, data.votes).write.parquet(out or scratch_path(spark, "ballot_quarantine"))
+    return data.valid
+
+
+def vote_file_load(spark: SparkSession, files: str, out: str | None = None) -> DataFrame:
+    """The ballots of a folder of raw vote files; lines without 17 fields are written to a table of their own."""
+    loaded, rejected = bal.load_vote_files(spark, files)
+    rejected.write.parquet(out or scratch_path(spark, "rejected_vote_lines"))
+    return loaded
 
 
 def ballot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.positions import ordered_position
+from tessera.operators.positions import ordered_position, running_total
+from tessera.session import cut_lineage
+from tessera.sources.text_files import read_records
 
 # The sixteen roll-call columns in issue order, as in the vote_issues table.
 VOTE_COLUMNS = (
@@ -27,8 +29,6 @@ VOTE_VALUES = ("y", "n", "?")
 # Share of valid ballots, in file order, that trains the holdout models.
 HOLDOUT_TRAIN_NUMERATOR = 335
 HOLDOUT_TRAIN_DENOMINATOR = 435
-# Headerless vote files: party, then the sixteen votes.
-VOTE_FILE_SCHEMA = "party string, " + ", ".join(f"{c} string" for c in VOTE_COLUMNS)
 
 
 def read_ballots(spark: SparkSession, path: str) -> DataFrame:
@@ -36,32 +36,39 @@ def read_ballots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_vote_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless comma-separated vote files into the ballots layout.
+def read_vote_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of headerless vote files with their positions and comma-separated fields.
 
-    ``file_name`` comes from the file metadata; ``line_no`` is the 1-based
-    line within the file, numbered per file (files are bounded in size).
+    Returns row_id (1-based, over all files in code point order of their names), file_name,
+    line_no (1-based, in the file), line, and fields as they are written: case and spaces
+    stay, an empty field is ''.
     """
-    from pyspark.sql import Window
-
-    rows = (
-        spark.read.schema(VOTE_FILE_SCHEMA)
-        .option("header", "false")
-        .option("sep", ",")
-        .csv(path)
-        .select("*", F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_seq"))
-    )
-    within_file = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return rows.select(
+    records = read_records(spark, path, "\n").withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    files = records.groupBy("file_name", "file_path").agg(F.count("*").alias("_lines"))
+    first = running_total(files, ["file_name", "file_path"], "_lines", "_before").select("file_path", "_before")
+    return records.join(first, "file_path").select(
+        (F.col("_before") + F.col("number") + 1).alias("row_id"),
         "file_name",
-        F.row_number().over(within_file).cast("bigint").alias("line_no"),
-        "party",
-        *VOTE_COLUMNS,
+        (F.col("number") + 1).alias("line_no"),
+        F.col("record").alias("line"),
+        F.split("record", ",", -1).alias("fields"),
     )
 
 
+def load_vote_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Headerless vote files as ballots, and the lines that cannot be ballots.
+
+    Ballots have row_id, file_name, line_no and the 17 fields.  Lines with another number
+    of fields are returned apart, with row_id, file_name, line_no, n_fields and line; they
+    keep their place, so the ballots' positions have gaps there.
+    """
+    columns = ("party", *VOTE_COLUMNS)
+    lines = cut_lineage(read_vote_lines(spark, path))
+    fits = F.size("fields") == len(columns)
+    loaded = lines.where(fits).select("row_id", "file_name", "line_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    return loaded, lines.where(~fits).select("row_id", "file_name", "line_no", F.size("fields").alias("n_fields"), "line")
+
+
 def vote_columns(spark: SparkSession, vote_issues_path: str | None) -> tuple[str, ...]:
     """Vote column names in issue order, from vote_issues when it is given.
 

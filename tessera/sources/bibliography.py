@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import tagged
+from tessera.sources.text_files import read_records
 
 BIB_RECORDS_SCHEMA = "rec_id bigint, source string, harvested_at timestamp, value string"
 
@@ -33,6 +34,16 @@ def split_records(chunks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """The tagged records of raw dump files: file_name, start and record.
+
+    A record is the text between two ``#*``, or between one and an end of the file, kept
+    byte for byte; ``start`` is the position of its first byte.  Empty records are dropped.
+    """
+    records = read_records(spark, path, tagged.RECORD_DELIMITER)
+    return records.where(F.length("record") > 0).select("file_name", "start", "record")
+
+
 # DuckDB rendition of the scan, used as an independent check of split_records.
 TAGGED_RECORD_SCAN_SQL = """
 SELECT rec_id, CAST(piece_no AS INTEGER) AS piece_no, record
