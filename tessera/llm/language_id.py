@@ -8,12 +8,12 @@ gets the language whose prototype has the largest cosine with its own vector.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ DIMENSIONS = 1024
 NGRAM = 3
 UNDETERMINED = "und"
 
+#: N-grams whose vectors are held at once.
+SLICE = 16_384
+
 #: About how many labelled documents of each language its prototype is bundled from.
 TRAINING_ROWS = 20_000
 
@@ -30,7 +33,7 @@ TRAINING_ROWS = 20_000
 #: how many at least are compared as texts of one length, and the share that may score too low.
 SCORED_ROWS, GROUP_ROWS, LOST_SHARE = 5_000, 1_000, 0.001
 
-_GAPS = re.compile(r"[\W\d_]+")
+_GAPS = regex.compile(r"\P{L}+")
 
 
 @lru_cache(maxsize=4096)
@@ -61,11 +64,13 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     found, column = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
     mask = (1 << 21) - 1
     spell = lambda p: "".join(chr(p >> shift & mask) for shift in (42, 21, 0))
-    vectors, start = np.zeros((len(texts), DIMENSIONS), np.float32), 0
-    table = np.array([ngram_vector(spell(int(p))) for p in found], dtype=np.float32).reshape(-1, DIMENSIONS)
-    for i, (grams, counts) in enumerate(counted):
-        vectors[i] = counts.astype(np.float32) @ table[column[start : start + len(grams)]]
-        start += len(grams)
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    columns = np.split(column, np.cumsum([len(c[0]) for c in counted])[:-1])
+    for start in range(0, len(found), SLICE):
+        table = np.array([ngram_vector(spell(int(p))) for p in found[start : start + SLICE]], dtype=np.float32)
+        for i, (own, (_, counts)) in enumerate(zip(columns, counted, strict=True)):
+            part = slice(*np.searchsorted(own, (start, start + SLICE)))
+            vectors[i] += counts[part].astype(np.float32) @ table[own[part] - start]
     return vectors
 
 

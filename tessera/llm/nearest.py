@@ -69,11 +69,21 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     return hilbert_keys((place * (1 << BITS)).astype(np.int64), BITS)
 
 
+def _first_of_equals(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that are among the ``k`` smallest ids of their vector; no query has others among its first ``k``."""
+    rows = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+    group = np.unique(rows, return_inverse=True)[1]
+    order = np.lexsort((ids, group))
+    place = np.arange(len(ids)) - np.searchsorted(group[order], group[order])
+    return np.sort(order[place < k])
+
+
 def best_matches(
     query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pd.DataFrame:
     """Each query's ``k`` largest inner products with other rows, none below ``least``; ties to smaller ids."""
-    out = []
+    first = _first_of_equals(ids, vectors, k + 1)
+    ids, vectors, out = ids[first], vectors[first], []
     for start in range(0, len(queries), 256):
         part = slice(start, start + 256)
         scores = queries[part] @ vectors.T

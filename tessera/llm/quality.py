@@ -107,7 +107,8 @@ def learn_quality(positives: DataFrame, unlabelled: DataFrame, max_rows: int = T
     """Learn from two frames of doc_id and text.
 
     About ``max_rows`` rows of each are used, chosen by a hash of doc_id; null texts
-    count as empty.  Raises ValueError when either frame has no rows.
+    count as empty.  When either frame has no rows there is nothing to tell good texts by,
+    and the model gives every text the same score of a half.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,7 +120,7 @@ def learn_quality(positives: DataFrame, unlabelled: DataFrame, max_rows: int = T
     sample = both.mapInPandas(measure, "kind string, found binary").toPandas()  # bounded by max_rows
     p, u = (np.array([np.frombuffer(x) for x in sample["found"][sample["kind"] == k]]).reshape(-1, FEATURES) for k in ("positive", "unlabelled"))
     if not len(p) or not len(u):
-        raise ValueError("quality needs trusted positives and unlabelled texts to learn from")
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0, 0.5)
     mean, scale = u.mean(axis=0), u.std(axis=0) + 1e-6
     p, u = (np.clip((x - mean) / scale, -8, 8) for x in (p, u))
     prior = 0.5

@@ -118,7 +118,12 @@ def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
                 hits[start] = max(weight, hits.get(start, 0.0))
             else:
                 excepted.append((start, end))
-    total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excepted))
+    total, excepted, reached = 0.0, sorted(excepted, reverse=True), 0
+    for at in sorted(hits):
+        while excepted and excepted[-1][0] <= at:
+            reached = max(reached, excepted.pop()[1])
+        if at >= reached:
+            total += hits[at]
     return math.log1p(total), math.log1p(len(folded))
 
 
