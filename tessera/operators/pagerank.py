@@ -11,10 +11,10 @@ A vertex that receives nothing in a step has no rank afterwards, so only the
 ends of long enough walks survive and shallow acyclic graphs end up empty.
 There is no convergence test; the step count is a parameter.
 
-Plan shape: the weights are hash-partitioned by ``src`` once and written to
-the shared checkpoint folder, so each step shuffles only the rank vector
-(one row per vertex) into the join and the per-``dst`` sums combine
-map-side before their shuffle.  Ranks are checkpointed every few steps so a
+Plan shape: the weights are partitioned and sorted by ``src`` once and written
+to the shared checkpoint folder with that layout.  A step joins them where
+they lie; only the ranks move, as per-``dst`` sums that are combined before
+their shuffle and arrive where the next step needs them.  Ranks are checkpointed every few steps so a
 lost executor replays at most that many steps.
 """
 
@@ -40,11 +40,11 @@ def vertex_total(edges: DataFrame) -> int:
 
 
 def rank_weights(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(src, dst, weight) for every kept edge, partitioned by src and made durable."""
+    """(src, dst, weight) for every kept edge, partitioned and sorted by src and made durable."""
     weights = citations.edge_weights(edges).select("src", "dst", "weight")
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(weights.repartition(n_parts, "src"))
+    return cut_lineage(weights.repartition(n_parts, "src").sortWithinPartitions("src"), keep_layout=True)
 
 
 def initial_ranks(weights: DataFrame, n: int) -> DataFrame:

@@ -7,9 +7,9 @@ Side outputs are headerless UTF-8 text without quoting:
 * ``<out>/topten``        one ``title<TAB>in_links<TAB>rank`` line per report row,
                           in rank order, in a single file
 
-The edge table feeds the links file, the distribution, the weights and the
-report, so it is written once to the shared checkpoint folder and every
-consumer reads that copy instead of re-parsing the dump.
+The papers feed the links file, the distribution, the weights and the report,
+so they are written once to the shared checkpoint folder and every consumer
+reads that copy instead of re-parsing the dump.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ def run(
     if not input_path or not out:
         raise SystemExit(USAGE)
     chunks = read_bib_records(spark, input_path)
-    papers = citations.papers_from_chunks(chunks)
-    edges = cut_lineage(citations.citation_edges(papers))
+    papers = cut_lineage(citations.papers_from_chunks(chunks))
+    edges = citations.citation_edges(papers)
     write_links(edges, out)
     write_degree_distribution(citations.in_degree_distribution(edges), out)
     ranks = pagerank.weighted_pagerank(edges, steps=steps, damping=damping)

@@ -7,12 +7,14 @@ checkpoint folder named by the session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import citations, graph_store, impact, loops, pagerank, paper_store, related
+from tessera.operators import citations, graph_store, impact, loops, numeric_trees, pagerank, paper_store, related
+from tessera.operators.positions import ordered_position
 from tessera.plans import citation_job
 from tessera.session import cut_lineage, scratch_path
+from tessera.sources.ballots import holdout_cut
 from tessera.sources.bibliography import read_bib_records, split_records
 
 
@@ -97,18 +99,18 @@ def vertex_id_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_init(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = _edges(spark, tables_dir)
+    edges = cut_lineage(_edges(spark, tables_dir))
     n = pagerank.vertex_total(edges)
     weights = citations.edge_weights(edges)
     return pagerank.initial_ranks(weights, max(n, 1))
 
 
 def rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pagerank.weighted_pagerank(_edges(spark, tables_dir), steps=1)
+    return pagerank.weighted_pagerank(cut_lineage(_edges(spark, tables_dir)), steps=1)
 
 
 def weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pagerank.weighted_pagerank(_edges(spark, tables_dir))
+    return pagerank.weighted_pagerank(cut_lineage(_edges(spark, tables_dir)))
 
 
 def top_k_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,8 +118,7 @@ def top_k_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_papers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    chunks = _chunks(spark, tables_dir)
-    papers = citations.papers_from_chunks(chunks)
+    papers = cut_lineage(paper_table(spark, tables_dir))  # the dump is parsed once
     edges = citations.citation_edges(papers)
     top = pagerank.top_k_ranks(pagerank.weighted_pagerank(edges))
     return pagerank.top_papers_report(top, papers, edges)
@@ -212,6 +213,30 @@ def venue_impact_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.venue_impact(cut_lineage(impact.current_papers(_chunks(spark, tables_dir))))
 
 
+def highly_cited_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from year, reference count and author count which papers are cited more than the median one."""
+    papers = cut_lineage(impact.current_papers(_chunks(spark, tables_dir)))
+    cited = papers.join(impact.citation_counts(papers), "paper_id", "left").select(
+        "paper_id",
+        "year",
+        F.size("refs").cast("bigint").alias("n_references"),
+        F.coalesce(F.size("authors"), F.lit(0)).cast("bigint").alias("n_authors"),
+        F.coalesce("citations", F.lit(0)).alias("citations"),
+        F.md5("paper_id").alias("digest"),
+    )
+    placed = cut_lineage(ordered_position(cited, ["digest"]))
+    n = placed.count()
+    # one row for each number of citations: at most the root of twice all references
+    so_far = F.sum("count").over(Window.orderBy("citations"))
+    upper_half = placed.groupBy("citations").count().withColumn("so_far", so_far).where(F.col("so_far") * 2 >= n)
+    median = upper_half.agg(F.min("citations")).first()[0]
+    rows = placed.withColumn("actual", F.col("citations") > F.lit(median))
+    cut, columns = holdout_cut(n), ["year", "n_references", "n_authors"]
+    tree = numeric_trees.fit_tree(rows.where(F.col("position") < cut), columns, "actual")
+    test = rows.where(F.col("position") >= cut)
+    return test.select("paper_id", *columns, "actual", numeric_trees.predicted(tree).alias("predicted"))
+
+
 def streaming_links_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the dump's chunks into <out>/links, restart once, and read the lines back."""
     from tessera.streaming import citations as streaming

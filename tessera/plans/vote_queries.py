@@ -226,6 +226,26 @@ def knn_neighbors(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataF
     )
 
 
+def unlabelled_ballot_parties(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
+    """The party of every ballot with good votes and no readable label, by its nearest labelled ballots."""
+    data = VoteData(spark, tables_dir)
+    norm = bal.normalised_ballots(data.raw, data.votes).where("first_bad_issue is null")
+    code = knn.vote_code([F.col(c) for c in data.votes]).alias("code")
+    coded = cut_lineage(norm.select("file_name", "line_no", "raw_party", "party", "party_ok", code))
+    asked = coded.where("not party_ok")
+    hist = knn.nearest_histograms(_training(coded.where("party_ok")), asked, data.width, k)
+    votes = knn.knn_votes(hist, [k], positive=bal.POSITIVE_PARTY)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return asked.join(votes, "code", "left").select(
+        "file_name",
+        "line_no",
+        "raw_party",
+        F.coalesce("predicted", F.lit(bal.PARTIES[0])).alias("predicted"),
+        count("n_neighbors").alias("n_neighbors"),
+        count("n_positive").alias("n_republican"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Cross-validation and tuning of kNN
 # --------------------------------------------------------------------------
@@ -602,3 +622,18 @@ SELECT (SELECT k FROM best) AS k, a.x AS predicted, b.x AS actual,
        (SELECT count(*) FROM p WHERE p.predicted = a.x AND p.actual = b.x) AS n
 FROM l a, l b
 """
+
+_APART_SQL = " + ".join(
+    f"CASE WHEN q.{c} = t.{c} THEN 0 WHEN '?' IN (q.{c}, t.{c}) THEN 1 ELSE 2 END" for c in bal.VOTE_COLUMNS
+)
+
+UNLABELLED_BALLOT_PARTIES_SQL = f"""
+WITH b AS (SELECT * FROM ({bal.NORMALISED_BALLOTS_SQL}) WHERE first_bad_issue IS NULL),
+d AS (SELECT q.file_name, q.line_no, q.raw_party, t.party, {_APART_SQL} AS dist
+      FROM (SELECT * FROM b WHERE NOT party_ok) q, (SELECT * FROM b WHERE party_ok) t),
+n AS (SELECT *, rank() OVER (PARTITION BY file_name, line_no ORDER BY dist) AS place FROM d)
+SELECT file_name, line_no, raw_party,
+       CASE WHEN 2 * count(*) FILTER (WHERE party = 'republican') > count(*) THEN 'republican' ELSE 'democrat' END AS predicted,
+       count(*) AS n_neighbors, count(*) FILTER (WHERE party = 'republican') AS n_republican
+FROM n WHERE place <= {KNN_K} GROUP BY ALL
+"""

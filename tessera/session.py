@@ -33,12 +33,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     A reliable checkpoint survives executor loss, unlike a cached or locally
     checkpointed frame, so long iterative plans restart from here.
+
+    With ``keep_layout`` later plans know how ``df`` is partitioned and sorted,
+    and join it without a shuffle.  Adaptive execution hides that from a
+    checkpoint, so it is off while this one is written.
     """
+    if keep_layout:
+        conf, adaptive = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+        before = conf.get(adaptive)
+        conf.set(adaptive, "false")
+        try:
+            return cut_lineage(df)
+        finally:
+            conf.set(adaptive, before)
     checkpoint_root(df.sparkSession)
     # Cache first so writing the checkpoint reads the cached rows instead
     # of evaluating the plan a second time.

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("bib_records", "ballots", "vote_issues")
+TABLES = ("bib_records", "ballots", "vote_issues", "embeddings")
 
 
 def normalise(v):

@@ -161,3 +161,20 @@ def test_title_keeps_a_space_before_a_trailing_line_separator(spark):
 
     df = spark.createDataFrame([("abc \u0085",), (" \tabc \n",)], "record string")
     assert [r[0] for r in df.select(tagged.title(F.col("record"))).collect()] == ["abc \u0085", "abc"]
+
+
+def test_a_rank_step_moves_ranks_only(spark):
+    pairs = [(str(i), str(j)) for i in range(40) for j in range(40) if i != j and (i * j) % 7 < 2]
+    weights = pagerank.rank_weights(edges_df(spark, pairs))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for ranks of a large graph
+    try:
+        ranks = pagerank.initial_ranks(weights, 40)
+        for _ in range(2):
+            ranks = pagerank.rank_step(weights, ranks, 40)
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # one for the sums of each step; the weights stay where they are
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and all("dst" in line for line in exchanges), plan
