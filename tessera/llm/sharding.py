@@ -116,10 +116,14 @@ def shard(rows: DataFrame, shards: int = 16, tolerance: float = 0.005, ranges_pe
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write ``docs`` with their texts as ``path``/shard=0..N-1, in slot order within each file."""
+    """Write ``docs`` with all their columns as ``path``/shard=0..N-1, in slot order within each file.
+
+    Columns of ``docs`` named shard or slot give way to the new ones.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns({"key": text_key(text, F.col("doc_id")), "size": (F.octet_length(text) + 1).cast("long")})
-    shard(stored(rows, "sharding-rows"), shards).drop("key", "size").write.partitionBy("shard").parquet(path)
+    row = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row")
+    rows = docs.select("doc_id", row, text_key(text, F.col("doc_id")).alias("key"), (F.octet_length(text) + 1).cast("long").alias("size"))
+    shard(stored(rows, "sharding-rows"), shards).select("row.*", "slot", "shard").write.partitionBy("shard").parquet(path)
 
 
 def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

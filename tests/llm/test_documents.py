@@ -186,3 +186,13 @@ def test_a_rare_insult_is_learned_from_many_texts(spark):
 def test_a_text_digest_covers_the_whole_text(docs):
     found = by_id(exact_dedup.deduplicate(docs), "digest")
     assert found[13][0] == hashlib.sha256(LONG.lower().encode()).hexdigest() != found[14][0]
+
+
+def test_written_shards_keep_every_column(spark, out_dir):
+    rows = [(i, None if i % 9 == 0 else f"text {i % 50}", i, "k", 7) for i in range(300)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, size long, key string, slot int")
+    sharding.write_shards(docs, f"{out_dir}/shards", 3)
+    found = spark.read.parquet(f"{out_dir}/shards")
+    assert sorted(map(str, found.select("doc_id", "text", "size", "key").collect())) == sorted(map(str, docs.drop("slot").collect()))
+    assert all(sorted(s) == list(range(len(s))) for _, s in found.toPandas().groupby("shard")["slot"])
+    sharding.write_shards(docs.where("false"), f"{out_dir}/none", 3)
