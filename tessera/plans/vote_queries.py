@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import knn, metrics, resampling
+from tessera.operators.ideal_points import ideal_points
 from tessera.session import cut_lineage, scratch_path
 from tessera.sources import ballots as bal
 
@@ -226,6 +227,12 @@ def knn_neighbors(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataF
     )
 
 
+def ballot_ideal_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ballot's place on the one line that best explains the voting, republicans on the upper side."""
+    data = VoteData(spark, tables_dir)
+    return ideal_points(data.valid, data.votes, bal.POSITIVE_PARTY)
+
+
 def unlabelled_ballot_parties(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
     """The party of every ballot with good votes and no readable label, by its nearest labelled ballots."""
     data = VoteData(spark, tables_dir)
