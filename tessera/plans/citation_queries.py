@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import citations, graph_store, impact, loops, numeric_trees, pagerank, paper_store, related
+from tessera.operators import citations, closeness, graph_store, impact, loops, numeric_trees, pagerank, paper_store, related
 from tessera.operators.positions import ordered_position
 from tessera.plans import citation_job
 from tessera.session import cut_lineage, scratch_path
@@ -188,6 +188,11 @@ def citation_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loops.citation_loops(_edges(spark, tables_dir))
 
 
+def citation_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near each cited paper stands to all papers that build on it, directly or through others."""
+    return closeness.citation_closeness(_edges(spark, tables_dir))
+
+
 def related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each cited paper the ten papers most often cited together with it."""
     return related.related_papers(_edges(spark, tables_dir))
