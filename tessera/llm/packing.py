@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,9 @@ SMALLEST_CUT = 16
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
+#: Open windows of this many tasks, when full, are merged by one.
+MERGED = 16
+
 #: Words whose ids are remembered; beyond that a task starts afresh.
 CACHED_WORDS = 600_000
 
@@ -198,13 +202,15 @@ def pack(
         packer = _Packer(window, open_windows, 1 << 62 | TaskContext.get().partitionId() << 32)
         for batch in batches:
             rows = zip(batch["doc_id"].astype("Int64"), batch["start"], batch["ids"], batch["doc_tokens"], strict=True)
-            yield _frame([x for piece in rows for x in packer.add(piece)])
+            while some := [*islice(rows, 1000)]:
+                yield _frame([x for piece in some for x in packer.add(piece)])
         yield _frame(packer.close())
 
     packed = stored(docs.select("doc_id", "text").mapInPandas(first, PIECES), "packed")
     rest = packed.where("sequence_id = -1")
-    # each task leaves up to open_windows windows; one later task merges those of about 16
-    tasks = max(1, packed.rdd.getNumPartitions() // 16)
+    # each task leaves up to open_windows windows; one later task merges what fills those of MERGED
+    left = rest.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = 1 + left // (MERGED * open_windows * window)
     merged = stored(rest.repartition(tasks).mapInPandas(second, PIECES), "packed-rest")
     return packed.where("sequence_id != -1").unionByName(merged)
 

@@ -118,6 +118,18 @@ def test_packing_keeps_every_id_once_with_little_padding(docs, tokenizers_dir):
     assert packing.pack(docs.where("false"), path).count() == 0
 
 
+def test_many_open_windows_are_merged_by_several_tasks(spark, tokenizers_dir):
+    rows = [(i % 1500, f"some words of document {i % 1500} " * (i % 7)) for i in range(3000)]  # each row twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(80)
+    pieces = packing.pack(docs, f"{tokenizers_dir}/word_bpe_49k.json", window=64, open_windows=4).toPandas()
+    merged = pieces[pieces["sequence_id"] >= 1 << 62]
+    assert len(set(merged["sequence_id"] // (1 << 32))) > 1
+    assert (pieces.groupby("doc_id")["length"].sum() == 2 * pieces.groupby("doc_id")["doc_tokens"].first()).all()
+    for _, sequence in pieces.groupby("sequence_id"):
+        sequence = sequence.sort_values("offset")
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
+
+
 def test_shards_are_even_and_gapless_with_one_dominant_text(spark, out_dir):
     rows = [(i, "the same words again" if i % 3 else f"text number {i}") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
