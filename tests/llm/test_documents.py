@@ -119,7 +119,7 @@ def test_packing_keeps_every_id_once_with_little_padding(docs, tokenizers_dir):
 
 
 def test_many_open_windows_are_merged_by_several_tasks(spark, tokenizers_dir):
-    rows = [(i % 1500, f"some words of document {i % 1500} " * (i % 7)) for i in range(3000)]  # each row twice
+    rows = [(i, f"some words of document {i} " * (i % 7)) for i in range(1500)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(80)
     pieces = packing.pack(docs, f"{tokenizers_dir}/word_bpe_49k.json", window=64, open_windows=4).toPandas()
     merged = pieces[pieces["sequence_id"] >= 1 << 62]
