@@ -11,52 +11,46 @@ Neighbours are all training ballots within the k-th smallest distance, so
 ties at that distance all vote.  The majority label wins; equal weights go
 to the label that sorts first.
 
-How distances are found without pairing every query with every training
-ballot
-------------------------------------------------------------------------
-For classification only the *distance histogram* of each query code is
-needed: how much training weight of each label lies at each distance.
-
-``distance_histograms`` sweeps the votes a block at a time.  A state is a
-code whose leading blocks are already the query's and whose other blocks
-are still the training ballot's, plus the distance accumulated over the
-blocks swapped so far.  Each step joins the states with the query prefixes
-one block longer (an equi-join on the current prefix) and re-aggregates
-identical states.  States are keyed by codes, never by ballots, so their
-number is bounded by the size of the code space (3^16 for sixteen votes)
-times the distance range however many ballots there are; duplicate ballots
-collapse into counts at the first step.
-
-With a distance bound the sweep drops every state whose partial distance
-already exceeds it.  ``nearest_histograms`` runs bounded sweeps with a
-growing bound and keeps, from each, the queries whose k-th distance it
-settled; the last bound admits every distance, so each query is answered
-exactly.
-
-``neighbour_pairs`` walks query prefixes and training prefixes together and
-drops a pair as soon as its partial distance exceeds the largest k-th
-distance of any query sharing the prefix, a branch-and-bound search whose
-work tracks the number of pairs that can still be neighbours.
-
-Every operator is keyed by ``group`` columns so independent problems
-(folds, repeats, bootstrap resamples) are solved in the same jobs.
+How neighbours are found
+------------------------
+Equal ballots are summed first, so the work depends on the distinct vote codes.  Query
+codes are dealt to a fixed number of parts by their upper half, training codes to parts of
+bounded size, and every part of the one meets every part of the other in a task of its own.
+
+A task takes its queries one upper half at a time and looks for neighbours ring by ring:
+those at distance 0, then 1, and so on.  Training codes whose upper half alone is farther
+away than the ring are not looked at yet, and a query leaves once it has enough
+neighbours.  A part may find more than its share of neighbours but never misses one, so
+the sums over all parts are exact up to the k-th distance.
+
+Many models (folds, repeats, bootstrap resamples) are searched at once: they differ only in
+how many ballots of a code each of them trains on, which is kept as numbers beside the code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
 BITS_PER_VOTE = 2
-# Votes swapped per sweep step: four votes give at most 81 extensions per
-# prefix while keeping the number of shuffles at width / 4.
-DEFAULT_BLOCK = 4
-# Distance bounds of the successive bounded sweeps (the last is unbounded).
-DEFAULT_BOUNDS = (4, 8)
+
+#: Leading votes by which codes are grouped inside a task.
+DEFAULT_BLOCK = 8
+
+#: The most parts of the query codes, and the fewest codes worth a part.
+QUERY_PARTS, QUERY_ROWS = 32, 250
+
+#: The most training codes in a part, and the most numbers that stand beside them.
+TRAIN_ROWS, TRAIN_CELLS = 400_000, 50_000_000
+
+#: Queries that one step looks at together, and neighbours that it sums together.
+STEP_QUERIES, STEP_PAIRS = 256, 100_000
 
 
 def vote_code(votes: Sequence[Column]) -> Column:
@@ -75,8 +69,80 @@ def code_distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b)).cast("int")
 
 
-def _mask(bits: int) -> Column:
-    return F.lit((1 << bits) - 1).cast("bigint")
+class Near:
+    """Training codes in one task, found ring by ring around a few queries."""
+
+    def __init__(self, codes: np.ndarray, low: int):
+        """``codes`` are sorted; they are grouped by what is left above their ``low`` lowest bits."""
+        self.codes, self.low = codes, low
+        self.tops, starts = np.unique(codes >> low, return_index=True)
+        self.starts, self.sizes = starts, np.diff(np.append(starts, len(codes)))
+
+    def _at(self, tops: np.ndarray) -> np.ndarray:
+        """The places of all codes in some groups."""
+        sizes = self.sizes[tops]
+        return np.repeat(self.starts[tops] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    def rings(self, asked: np.ndarray, farthest: int) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+        """(distance, [(queries, training codes), ...]) by places, for each distance in turn.
+
+        All ``asked`` agree above the ``low`` lowest bits.  Send a mask of the queries that go on.
+        """
+        top, here, seen = np.bitwise_count(self.tops ^ (asked[0] >> self.low)), np.arange(len(asked)), []
+        for distance in range(farthest + 1):
+            new = self._at(np.flatnonzero(top == distance))
+            if len(new):
+                seen.append((new, np.bitwise_count(asked[here, None] ^ self.codes[new])))
+            found = []
+            for columns, away in seen:
+                row, column = np.nonzero(away == distance)
+                if len(row):
+                    found.append((here[row], columns[column]))
+            wanted = (yield distance, found)[here]
+            if not wanted.all():
+                here, seen = here[wanted], [(columns, away[wanted]) for columns, away in seen]
+                if not len(here):
+                    return
+
+
+def _alike(codes: np.ndarray, low: int) -> Iterator[slice]:
+    """Slices of sorted codes that agree above their ``low`` lowest bits, of at most STEP_QUERIES codes."""
+    borders = np.append(np.unique(codes >> low, return_index=True)[1], len(codes))
+    for start, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
+        yield from (slice(at, min(at + STEP_QUERIES, end)) for at in range(start, end, STEP_QUERIES))
+
+
+def _meet(train: DataFrame, queries: DataFrame, low: int, cells: int, compare: Callable, longs: Sequence[str], ints: Sequence[str]) -> DataFrame:
+    """``compare(train part, query part)`` for every two parts; both tables have one row for each ``code``.
+
+    ``compare`` yields blocks of rows, each as its columns: those in ``longs``, then those in ``ints``.
+    """
+    n_train, n_queries = train.count(), queries.count()
+    most = max(1, min(TRAIN_ROWS, TRAIN_CELLS // cells))
+    train_parts, query_parts = max(1, -(-n_train // most)), max(1, min(QUERY_PARTS, n_queries // QUERY_ROWS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda code, n: F.pmod(F.xxhash64(code), F.lit(n)).cast("int")
+    left = train.withColumn("_held", dealt(F.col("code"), train_parts)).withColumn("_asked", every(query_parts))
+    # both tables can stem from one, and a cogroup tells their columns apart only under new names
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
+    right = queries.withColumn("_asked", dealt(F.shiftright("code", low), query_parts)).withColumn("_held", every(train_parts))
+    keys = ["_held", "_asked"]
+    schema = pa.schema([*((name, pa.int64()) for name in longs), *((name, pa.int32()) for name in ints)])
+
+    def compared(left: pa.Table, right: pa.Table) -> pa.Table:
+        nothing = [np.empty(0, np.int64)] * len(schema)
+        blocks = [nothing, *compare(left, right)] if len(left) and len(right) else [nothing]
+        return pa.table([pa.array(np.concatenate(column), field.type, safe=False) for column, field in zip(zip(*blocks, strict=True), schema, strict=True)], schema)
+
+    kinds = ", ".join([*(f"{name} long" for name in longs), *(f"{name} int" for name in ints)])
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compared, kinds)
+
+
+def _lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A column of lists as the row and the value of every element."""
+    column = table[name].combine_chunks()
+    column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False)), column.flatten().to_numpy(zero_copy_only=False)
 
 
 def distance_histograms(
@@ -85,102 +151,81 @@ def distance_histograms(
     width: int,
     group_cols: Sequence[str] = (),
     block: int = DEFAULT_BLOCK,
-    max_dist: int | None = None,
-    weights: Sequence[str] = ("weight",),
+    k_max: int | None = None,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Training weight per (group, query code, distance, label).
 
-    ``train``: group columns, ``code``, ``label``, ``weight``.
+    ``train``: group columns, ``code``, ``label``, whole-numbered ``weight``.
     ``queries``: group columns, ``code`` (duplicates allowed).
-    Returns group columns, ``code``, ``dist``, ``label``, ``weight``: one
-    row per distance at which some training weight lies, or, with
-    ``max_dist``, only the distances up to it.  ``weights`` can name several
-    weight columns, which are summed side by side.
+    ``shared``: code, label and weight that every group trains on besides its own rows,
+    whose weights may then be negative: ballots that a group leaves out.
+    Returns group columns, ``code``, ``dist``, ``label``, ``weight``: one row per distance
+    at which some training weight lies, or, with ``k_max``, at least those up to the
+    ``k_max``-th neighbour.
     """
-    g = list(group_cols)
-    states = (
-        train.where(sum(F.col(w) for w in weights) > 0)
-        .groupBy(*g, F.col("code").alias("key"), "label")
-        .agg(*[F.sum(w).alias(w) for w in weights])
-        .withColumn("dist", F.lit(0))
-    )
-    qcodes = queries.select(*g, "code").distinct()
-    for j in range(0, width, block):
-        e = min(block, width - j)
-        low = BITS_PER_VOTE * (width - j - e)  # bits below the block
-        blk = _mask(BITS_PER_VOTE * e)
-        ext = qcodes.select(
-            *g,
-            F.shiftright("code", low + BITS_PER_VOTE * e).alias("prefix"),
-            F.shiftright("code", low).bitwiseAND(blk).alias("ext"),
-        ).distinct()
-        if j == 0:  # all states share the empty prefix; a group has at most 3^block extensions
-            ext = F.broadcast(ext)
-        joined = states.withColumn("prefix", F.shiftright("key", low + BITS_PER_VOTE * e)).join(
-            ext, [*g, "prefix"], "inner"
-        )
-        moved = F.shiftright("key", low).bitwiseAND(blk)
-        rest = F.col("key").bitwiseAND(_mask(low))
-        new_key = F.shiftleft(F.shiftleft("prefix", BITS_PER_VOTE * e).bitwiseOR(F.col("ext")), low).bitwiseOR(rest)
-        states = joined.groupBy(
-            *g,
-            new_key.alias("key"),
-            (F.col("dist") + F.bit_count(F.col("ext").bitwiseXOR(moved))).cast("int").alias("dist"),
-            "label",
-        ).agg(*[F.sum(w).alias(w) for w in weights])
-        if max_dist is not None:
-            states = states.where(F.col("dist") <= max_dist)
-    return states.select(*g, F.col("key").alias("code"), "dist", "label", *weights)
+    g, spark = list(group_cols), train.sparkSession
+    asked = cut_lineage(queries.select(*g, "code").distinct())
+    # at most a few hundred models and a few labels
+    groups = [tuple(r) for r in asked.select(*g).distinct().orderBy(*g).collect()] if g else [()]
+    labelled = train.select("label") if shared is None else train.select("label").union(shared.select("label"))
+    labels = sorted(r[0] for r in labelled.distinct().collect())
+    n_models, n_labels = len(groups), len(labels)
+    kinds = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for c in g for f in [asked.schema[c]]), "model int"])
+    numbered = F.broadcast(spark.createDataFrame([(*key, i) for i, key in enumerate(groups)], kinds))
+    with_model = lambda df: df.join(numbered, g) if g else df.withColumn("model", F.lit(0))
+
+    # cell 0.. holds what all models train on by label, the next cells what each trains on besides
+    place = F.array_position(F.array(*map(F.lit, labels)), F.col("label")).cast("int") - 1
+    rows = with_model(train).select("code", ((F.col("model") + 1) * n_labels + place).alias("cell"), "weight")
+    if shared is not None:
+        rows = rows.union(shared.select("code", place, "weight"))
+    summed = rows.groupBy("code", "cell").agg(F.sum("weight").cast("long").alias("weight")).where("weight != 0")
+    held = cut_lineage(summed.groupBy("code").agg(F.collect_list(F.struct("cell", "weight")).alias("own")).select("code", "own.cell", "own.weight"))
+    wanted = cut_lineage(with_model(asked).groupBy("code").agg(F.collect_list("model").alias("models")))
+    low = BITS_PER_VOTE * max(0, width - block)
+
+    def compare(left: pa.Table, right: pa.Table) -> Iterator[list[np.ndarray]]:
+        order = np.argsort(left["code"].to_numpy())
+        weights = np.zeros((len(order), (n_models + 1) * n_labels), np.int32)
+        (at, cell), (_, weight) = _lists(left, "cell"), _lists(left, "weight")
+        weights[np.argsort(order)[at], cell] = weight
+        near = Near(left["code"].to_numpy()[order], low)
+        query_order = np.argsort(right["code"].to_numpy())
+        codes, scored = right["code"].to_numpy()[query_order], np.zeros((len(query_order), n_models), bool)
+        at, model = _lists(right, "models")
+        scored[np.argsort(query_order)[at], model] = True
+        for some in _alike(codes, low):
+            own, so_far = scored[some], np.zeros((some.stop - some.start, n_models), np.int64)
+            rings = near.rings(codes[some], BITS_PER_VOTE * width)
+            try:
+                distance, found = next(rings)
+                while True:
+                    ring = np.zeros((len(own), weights.shape[1]), np.int64)
+                    for row, column in found:
+                        for start in range(0, len(row), STEP_PAIRS):
+                            r, c = row[start : start + STEP_PAIRS], column[start : start + STEP_PAIRS]
+                            first = np.flatnonzero(np.diff(r, prepend=-1))
+                            ring[r[first]] += np.add.reduceat(weights[c], first, axis=0)
+                    each = ring[:, n_labels:].reshape(-1, n_models, n_labels) + ring[:, None, :n_labels]
+                    i, m, c = np.nonzero((each > 0) & own[:, :, None])
+                    yield [codes[some][i], each[i, m, c], np.full(len(i), distance), m, c]
+                    so_far += each.sum(axis=2)
+                    distance, found = rings.send(np.ones(len(own), bool) if k_max is None else ((so_far < k_max) & own).any(axis=1))
+            except StopIteration:
+                pass
+
+    found = _meet(held, wanted, low, (n_models + 1) * max(1, n_labels), compare, ["code", "weight"], ["dist", "model", "place"])
+    named = found.join(numbered, "model") if g else found
+    label = F.element_at(F.array(*map(F.lit, labels)), F.col("place") + 1) if labels else F.lit(None).cast("string")
+    return named.groupBy(*g, "code", "dist", label.alias("label")).agg(F.sum("weight").alias("weight"))
 
 
 def nearest_histograms(
-    train: DataFrame,
-    queries: DataFrame,
-    width: int,
-    k_max: int,
-    group_cols: Sequence[str] = (),
-    bounds: Sequence[int] = DEFAULT_BOUNDS,
-    block: int = DEFAULT_BLOCK,
-    weights: Sequence[str] = ("weight",),
+    train: DataFrame, queries: DataFrame, width: int, k_max: int, group_cols: Sequence[str] = (), shared: DataFrame | None = None
 ) -> DataFrame:
-    """Distance histograms truncated to what k-NN with k <= ``k_max`` needs.
-
-    A bounded sweep is exact up to its bound, so a query whose training
-    weight within the bound reaches ``k_max`` has every neighbour inside it.
-    Queries left over go to the next, larger bound; the final sweep has no
-    bound, so every query is answered exactly, including queries with less
-    than ``k_max`` training weight in total.
-
-    With several ``weights``, one for each fold, ``k_max`` neighbours are found
-    whichever fold is left out.
-    """
-    g = list(group_cols)
-    found = sum(F.sum(w) for w in weights)
-    if len(weights) > 1:
-        found -= F.greatest(*[F.sum(w) for w in weights])
-    remaining = queries.select(*g, "code").distinct()
-    parts: list[DataFrame] = []
-    for bound in list(bounds) + [None]:
-        if bound is not None and bound >= BITS_PER_VOTE * width:
-            bound = None
-        hist = cut_lineage(distance_histograms(train, remaining, width, g, block, max_dist=bound, weights=weights))
-        if bound is None:
-            parts.append(hist)
-            break
-        enough = (
-            hist.groupBy(*g, "code")
-            .agg(found.alias("_w"))
-            .where(F.col("_w") >= k_max)
-            .select(*g, "code")
-        )
-        parts.append(hist.join(enough, [*g, "code"], "left_semi"))
-        remaining = cut_lineage(remaining.join(enough, [*g, "code"], "left_anti"))
-        if remaining.isEmpty():
-            break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Distance histograms with all that k-NN with k <= ``k_max`` needs, kept for several readers."""
+    return cut_lineage(distance_histograms(train, queries, width, group_cols, k_max=k_max, shared=shared))
 
 
 def kth_distance(hist: DataFrame, ks: Sequence[int], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -228,46 +273,30 @@ def knn_votes(
     )
 
 
-def neighbour_pairs(
-    train_codes: DataFrame,
-    query_radius: DataFrame,
-    width: int,
-    group_cols: Sequence[str] = (),
-    block: int = DEFAULT_BLOCK,
-) -> DataFrame:
-    """(group, query code, train code, dist) for every pair within the query's radius.
+def neighbour_pairs(train_codes: DataFrame, query_radius: DataFrame, width: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """(query_code, train_code, dist) for every pair within the query's radius.
 
-    ``train_codes``: group columns and ``code``.
-    ``query_radius``: group columns, ``code`` and ``radius`` (the largest
-    distance still wanted for that query code).
+    ``train_codes`` has ``code``, ``query_radius`` code and ``radius``, the largest distance
+    still wanted for that query code.
     """
-    g = list(group_cols)
-    tcodes = train_codes.select(*g, "code").distinct()
-    qrad = query_radius.groupBy(*g, "code").agg(F.max("radius").alias("radius"))
-    states = qrad.select(*g).distinct().select(
-        *g, F.lit(0).cast("bigint").alias("qkey"), F.lit(0).cast("bigint").alias("tkey"), F.lit(0).alias("dist")
-    )
-    for j in range(0, width, block):
-        e = min(block, width - j)
-        low = BITS_PER_VOTE * (width - j - e)
-        blk = _mask(BITS_PER_VOTE * e)
-        qext = qrad.groupBy(
-            *g,
-            F.shiftright("code", low + BITS_PER_VOTE * e).alias("qkey"),
-            F.shiftright("code", low).alias("qnext"),
-        ).agg(F.max("radius").alias("bound"))
-        text = tcodes.select(
-            *g,
-            F.shiftright("code", low + BITS_PER_VOTE * e).alias("tkey"),
-            F.shiftright("code", low).alias("tnext"),
-        ).distinct()
-        s = states.join(qext, [*g, "qkey"], "inner").join(text, [*g, "tkey"], "inner")
-        nd = F.col("dist") + F.bit_count(F.col("qnext").bitwiseXOR(F.col("tnext")).bitwiseAND(blk))
-        states = (
-            s.select(*g, F.col("qnext").alias("qkey"), F.col("tnext").alias("tkey"), nd.cast("int").alias("dist"), "bound")
-            .where(F.col("dist") <= F.col("bound"))
-            .drop("bound")
-        )
-    # After the last step the keys are whole codes and each bound is that
-    # query's own radius, so the filter above was exact.
-    return states.select(*g, F.col("qkey").alias("query_code"), F.col("tkey").alias("train_code"), "dist")
+    held = cut_lineage(train_codes.select("code").distinct())
+    asked = cut_lineage(query_radius.groupBy("code").agg(F.max("radius").cast("int").alias("radius")))
+    low = BITS_PER_VOTE * max(0, width - block)
+
+    def compare(left: pa.Table, right: pa.Table) -> Iterator[list[np.ndarray]]:
+        near = Near(np.sort(left["code"].to_numpy()), low)
+        order = np.argsort(right["code"].to_numpy())
+        codes, radius = right["code"].to_numpy()[order], right["radius"].to_numpy()[order]
+        for some in _alike(codes, low):
+            rings = near.rings(codes[some], int(radius[some].max()))
+            try:
+                distance, found = next(rings)
+                while True:
+                    for row, column in found:
+                        inside = radius[some][row] >= distance
+                        yield [codes[some][row[inside]], near.codes[column[inside]], np.full(inside.sum(), distance)]
+                    distance, found = rings.send(radius[some] > distance)
+            except StopIteration:
+                pass
+
+    return _meet(held, asked, low, 1, compare, ["query_code", "train_code"], ["dist"])

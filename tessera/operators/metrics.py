@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import stats
 from tessera.functions.stats import binomial_upper_tail, chi_square_1df_upper_tail, clopper_pearson
+from tessera.session import cut_lineage
 
 # Python workers need not have this package installed: the per-row helpers
 # below travel with the task, pickled by value.
@@ -26,10 +27,13 @@ cloudpickle.register_pickle_by_value(stats)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contingency(preds: DataFrame, labels: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group, predicted, actual, n) for every pair of labels, empty cells as 0."""
+def contingency(preds: DataFrame, labels: Sequence[str], group_cols: Sequence[str] = (), rows: str | None = None) -> DataFrame:
+    """(group, predicted, actual, n) for every pair of labels, empty cells as 0.
+
+    ``rows`` can name a column that says how many equal predictions a row stands for.
+    """
     g = list(group_cols)
-    counts = preds.groupBy(*g, "predicted", "actual").agg(F.count("*").alias("n"))
+    counts = preds.groupBy(*g, "predicted", "actual").agg((F.sum(rows) if rows else F.count("*")).alias("n"))
     label_arr = F.array(*[F.lit(x) for x in labels])
     grid = (
         preds.select(*g)
@@ -76,8 +80,8 @@ def kappa_from_counts(cells: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     )
 
 
-def kappa_by_group(preds: DataFrame, labels: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    return kappa_from_counts(contingency(preds, labels, group_cols), group_cols)
+def kappa_by_group(preds: DataFrame, labels: Sequence[str], group_cols: Sequence[str] = (), rows: str | None = None) -> DataFrame:
+    return kappa_from_counts(cut_lineage(contingency(preds, labels, group_cols, rows)), group_cols)
 
 
 def _binary_counts(preds: DataFrame, positive: str, group_cols: Sequence[str]) -> DataFrame:

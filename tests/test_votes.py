@@ -153,3 +153,23 @@ def test_confusion_worked_example(spark):
 def test_matches_duckdb(spark, data_dir, name, sql):
     d = os.path.join(data_dir, "odd")
     assert_same(getattr(vq, name)(spark, d), d, sql)
+
+
+def test_neighbours_are_complete_when_tables_are_dealt_to_many_tasks(spark, monkeypatch):
+    # Made-up codes of six votes, two groups that train on different rows.
+    votes = [sum((i * 7919 >> 3 * v & 7) % 3 << 2 * v for v in range(6)) for i in range(400)]
+    train = spark.createDataFrame([(g, c, "ab"[i % 3 % 2], 1 + i % 2) for i, c in enumerate(votes[:300]) for g in (1, 2) if i % (g + 1)], "g int, code long, label string, weight int")
+    asked = spark.createDataFrame([(1 + i % 2, c) for i, c in enumerate(votes[200:])], "g int, code long")
+
+    def found():
+        votes = knn.knn_votes(knn.nearest_histograms(train, asked, 6, 7, ["g"]), [3, 7], ["g"], positive="b")
+        pairs = knn.neighbour_pairs(train, asked.select("code", F.lit(3).alias("radius")), 6, block=2)
+        return sorted(votes.collect()), sorted(pairs.collect())
+
+    whole = found()
+    monkeypatch.setattr(knn, "TRAIN_ROWS", 40)
+    monkeypatch.setattr(knn, "QUERY_ROWS", 10)
+    monkeypatch.setattr(knn, "STEP_PAIRS", 50)
+    assert found() == whole
+    codes, queries = ({r[0] for r in df.select("code").collect()} for df in (train, asked))
+    assert whole[1] == sorted((q, t, (q ^ t).bit_count()) for q in queries for t in codes if (q ^ t).bit_count() <= 3)
