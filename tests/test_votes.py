@@ -155,6 +155,12 @@ def test_matches_duckdb(spark, data_dir, name, sql):
     assert_same(getattr(vq, name)(spark, d), d, sql)
 
 
+@pytest.mark.parametrize("name", ["tune_knn_repeated_cv"])
+def test_tuned_models_equal_their_sql(spark, data_dir, name):
+    d = os.path.join(data_dir, "sf0.001")
+    assert_same(getattr(vq, name)(spark, d), d, getattr(vq, f"{name.upper()}_SQL"))
+
+
 def test_neighbours_are_complete_when_tables_are_dealt_to_many_tasks(spark, monkeypatch):
     # Made-up codes of six votes, two groups that train on different rows.
     votes = [sum((i * 7919 >> 3 * v & 7) % 3 << 2 * v for v in range(6)) for i in range(400)]
