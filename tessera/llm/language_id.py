@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_fold, sampled, table
+from tessera.llm.common import in_fold, sampled, stored, table
 
 DIMENSIONS = 1024
 NGRAM = 3
@@ -29,9 +29,9 @@ SLICE = 16_384
 #: About how many labelled documents of each language its prototype is bundled from.
 TRAINING_ROWS = 20_000
 
-#: About how many labelled documents of each language show what scores its texts reach,
-#: how many at least are compared as texts of one length, and the share that may score too low.
-SCORED_ROWS, GROUP_ROWS, LOST_SHARE = 5_000, 1_000, 0.001
+#: How many labelled documents at least are compared as texts of one length, the most such
+#: groups, and the share of each that may score too low.
+GROUP_ROWS, GROUPS, LOST_SHARE = 1_000, 20, 0.001
 
 _GAPS = regex.compile(r"\P{L}+")
 
@@ -137,22 +137,23 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return identify(text)
 
 
-def least_score(docs: DataFrame, text: Column, prototypes: dict[str, np.ndarray], max_rows: int = SCORED_ROWS) -> Column:
+def least_score(docs: DataFrame, text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """The score that a text of this length needs to count as one in a learned language.
 
-    Short texts score low in any language, so labelled documents (about ``max_rows`` of
-    each language) are grouped by length, at least ``GROUP_ROWS`` to a group.  All but
-    ``LOST_SHARE`` of a group reach its least score.
+    Short texts score low in any language, so all labelled documents are scored and grouped
+    by length, at least about ``GROUP_ROWS`` to a group.  All but ``LOST_SHARE`` of a group
+    reach its least score.
     """
-    sample = _labelled_sample(docs, max_rows).where(F.length("text") > 0)
-    scored = sample.select(F.length("text").alias("length"), language_of(F.col("text"), prototypes)["score"].alias("score")).toPandas()
-    scored = scored[scored["score"] > 0].sort_values(["length", "score"])
+    labelled = docs.where("lang is not null and length(text) > 0")
+    found = labelled.select(F.length("text").alias("length"), language_of(F.col("text"), prototypes)["score"].alias("score"))
+    scored = stored(found.where("score > 0"), "language-scores")
+    groups = min(GROUPS, max(1, scored.count() // GROUP_ROWS))
+    cuts = scored.agg(F.percentile_approx("length", [i / groups for i in range(1, groups)] or [0.0], 100_000)).first()[0] or []
+    group = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col("length")))
+    borders = scored.groupBy(group.alias("group")).agg(F.min("length").alias("length"), F.percentile_approx("score", LOST_SHARE, 100_000).alias("score"))
     least = F.lit(0.0)
-    for rows in np.array_split(np.arange(len(scored)), min(20, max(1, len(scored) // GROUP_ROWS))):
-        if len(rows):
-            group = scored.iloc[rows]
-            score = float(np.quantile(group["score"], LOST_SHARE, method="lower"))
-            least = F.when(F.length(text) >= int(group["length"].iloc[0]), score).otherwise(least)
+    for row in borders.orderBy("length").collect():  # at most GROUPS rows
+        least = F.when(F.length(text) >= row["length"], row["score"]).otherwise(least)
     return F.greatest(least, F.lit(1e-9))  # a text without letters has 0
 
 

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tessera.llm import byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, toxicity
+from tessera.llm.common import sampled
 
 SCHEMA = "doc_id long, text string, lang string, score double, bucket string, kept string, owner string"
 WORDS = "the river runs past an old mill where seven grey geese sleep until morning brings cold light over wet fields".split()
@@ -155,6 +156,17 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
     assert set(language_id.learn_languages(docs, max_rows=40)) == {"de", "en"}
 
 
+def test_every_labelled_document_counts_for_the_least_score(spark):
+    # made-up texts of one length, nine of which score lower; a hash of the id that keeps 5,000 leaves these out
+    ids = spark.range(8000).withColumn("odd", ~sampled(exact_dedup.F.col("id"), 5000 / 8000))
+    odd = {r.id for r in ids.where("odd").orderBy("id").limit(9).collect()}
+    rows = [(i, "the xqz jvk" if i in odd else "the cat sat", "en") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    text, prototypes = docs["text"], language_id.learn_languages(docs)
+    passes = language_id.language_of(text, prototypes)["score"] >= language_id.least_score(docs, text, prototypes)
+    assert docs.where(passes).count() == 8000
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     read = lambda name: spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
