@@ -155,7 +155,7 @@ def test_matches_duckdb(spark, data_dir, name, sql):
     assert_same(getattr(vq, name)(spark, d), d, sql)
 
 
-@pytest.mark.parametrize("name", ["tune_knn_repeated_cv"])
+@pytest.mark.parametrize("name", ["tune_knn_repeated_cv", "resubstitution_knn"])
 def test_tuned_models_equal_their_sql(spark, data_dir, name):
     d = os.path.join(data_dir, "sf0.001")
     assert_same(getattr(vq, name)(spark, d), d, getattr(vq, f"{name.upper()}_SQL"))
