@@ -148,8 +148,9 @@ def least_score(docs: DataFrame, text: Column, prototypes: dict[str, np.ndarray]
     found = labelled.select(F.length("text").alias("length"), language_of(F.col("text"), prototypes)["score"].alias("score"))
     scored = stored(found.where("score > 0"), "language-scores")
     groups = min(GROUPS, max(1, scored.count() // GROUP_ROWS))
-    cuts = scored.agg(F.percentile_approx("length", [i / groups for i in range(1, groups)] or [0.0], 100_000)).first()[0] or []
-    group = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col("length")))
+    shares = [i / groups for i in range(1, groups)]
+    cuts = scored.agg(F.percentile_approx("length", shares, 100_000)).first()[0] if shares else []
+    group = sum(((F.col("length") > cut).cast("int") for cut in cuts), F.lit(0))
     borders = scored.groupBy(group.alias("group")).agg(F.min("length").alias("length"), F.percentile_approx("score", LOST_SHARE, 100_000).alias("score"))
     least = F.lit(0.0)
     for row in borders.orderBy("length").collect():  # at most GROUPS rows
