@@ -64,6 +64,25 @@ def test_pruning_uses_binomial_limits():
     assert np.allclose(limits, [0.206, 0.143, 0.750, 0.389], atol=5e-4)
 
 
+def test_limits_solve_the_binomial_equation():
+    import math
+
+    for errors, n in ((1, 4), (3, 9), (40, 900), (899, 900)):
+        p = float(trees.error_limits([errors], [n])[0])
+        at_most = sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(errors + 1))
+        assert abs(at_most - trees.CONFIDENCE) < 1e-9
+
+
+def test_nodes_too_small_for_two_branches_are_not_scored(monkeypatch):
+    import numpy as np
+
+    scored, best = [], trees._best_splits
+    monkeypatch.setattr(trees, "_best_splits", lambda by_label, *rest: scored.extend(by_label.sum(axis=1)) or best(by_label, *rest))
+    codes = np.arange(256)
+    tree = trees.grow(codes, codes * 7919 % 11 % 2, np.ones(256), 2, np.ones(8, bool), 2.0, 0.99)
+    assert len(tree) > 1 and min(scored) >= 4
+
+
 def test_rule_sets_drop_needless_conditions_and_fall_back(spark):
     # Made-up rows: label is 'b' when features 0 and 1 are set; features 2 and 3 say nothing.
     rows = spark.createDataFrame(
