@@ -83,6 +83,20 @@ def test_nodes_too_small_for_two_branches_are_not_scored(monkeypatch):
     assert len(tree) > 1 and min(scored) >= 4
 
 
+def test_rules_meet_all_their_patterns():
+    import numpy as np
+
+    random = np.random.default_rng(5)
+    codes, mask = random.integers(0, 1 << 40, 500), random.integers(0, 1 << 40, 300) & random.integers(0, 1 << 40, 300)
+    mask[:20] &= 0b111
+    value = codes[:300] & mask
+    broken = np.bitwise_count((codes ^ value[:, None]) & mask[:, None])
+    for missing in (0, 1):
+        pairs = [(r, a) for rule, at in rules._met(codes, mask, value, missing) for r, a in zip(rule.tolist(), at.tolist(), strict=True)]
+        assert sorted(pairs) == [tuple(x) for x in np.argwhere(broken <= missing).tolist()]
+    assert not list(rules._met(codes[:0], mask, value)) and not list(rules._met(codes, mask[:0], value[:0]))
+
+
 def test_rule_sets_drop_needless_conditions_and_fall_back(spark):
     # Made-up rows: label is 'b' when features 0 and 1 are set; features 2 and 3 say nothing.
     rows = spark.createDataFrame(
