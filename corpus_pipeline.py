@@ -13,6 +13,10 @@ from tessera.llm.common import stored, table
 #: The score from which a text is good enough to train on.
 LEAST_QUALITY = 0.5
 
+#: The most documents that Spark hands to Python at once.  Python workers outlive a stage, so
+#: what one stage needs at a time adds to what the others left behind.
+BATCH_ROWS = 1_000
+
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents' own labels name."""
@@ -52,7 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; each works on what the one before it wrote."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    docs, batch = table(spark, sf_dir, "documents"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, str(BATCH_ROWS))
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(batch, before)
     return docs

@@ -24,7 +24,7 @@ NGRAM = 3
 UNDETERMINED = "und"
 
 #: N-grams whose vectors are held at once.
-SLICE = 16_384
+SLICE = 4_096
 
 #: About how many labelled documents of each language its prototype is bundled from.
 TRAINING_ROWS = 20_000
@@ -146,7 +146,8 @@ def least_score(docs: DataFrame, text: Column, prototypes: dict[str, np.ndarray]
     """
     labelled = docs.where("lang is not null and length(text) > 0")
     found = labelled.select(F.length("text").alias("length"), language_of(F.col("text"), prototypes)["score"].alias("score"))
-    scored = stored(found.where("score > 0"), "language-scores")
+    # stored before it is filtered: a filter on the score would score every text a second time
+    scored = stored(found, "language-scores").where("score > 0")
     groups = min(GROUPS, max(1, scored.count() // GROUP_ROWS))
     shares = [i / groups for i in range(1, groups)]
     cuts = scored.agg(F.percentile_approx("length", shares, 100_000)).first()[0] if shares else []

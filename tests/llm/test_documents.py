@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, toxicity
@@ -220,3 +221,20 @@ def test_written_shards_keep_every_column(spark, out_dir):
     assert sorted(map(str, found.select("doc_id", "text", "size", "key").collect())) == sorted(map(str, docs.drop("slot").collect()))
     assert all(sorted(s) == list(range(len(s))) for _, s in found.toPandas().groupby("shard")["slot"])
     sharding.write_shards(docs.where("false"), f"{out_dir}/none", 3)
+
+
+def test_the_least_language_score_reads_each_text_once(spark, monkeypatch):
+    """Made-up texts; the pretended model counts what it is asked for."""
+    import pandas as pd
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        seen.add(len(texts))
+        return pd.DataFrame({"lang_pred": ["fr"] * len(texts), "score": [0.5] * len(texts)})
+
+    monkeypatch.setattr(language_id, "language_of", lambda text, prototypes: counted(text))
+    docs = spark.range(40).selectExpr("id as doc_id", "'fr' as lang", "concat('texte ', id) as text")
+    language_id.least_score(docs, F.col("text"), {})
+    assert seen.value == 40
