@@ -179,3 +179,17 @@ def test_neighbours_are_complete_when_tables_are_dealt_to_many_tasks(spark, monk
     assert found() == whole
     codes, queries = ({r[0] for r in df.select("code").collect()} for df in (train, asked))
     assert whole[1] == sorted((q, t, (q ^ t).bit_count()) for q in queries for t in codes if (q ^ t).bit_count() <= 3)
+
+
+def test_votes_are_checked_one_by_one(spark):
+    """Odd votes, made up for this test: only white space and case are forgiven."""
+    good = [("Y ", "y"), ("\tn\r\n", "n"), (" ? ", "?"), ("N", "n")]
+    bad = [None, "", " ", "yn", "y,n", "y,", "1", "0", "y y", " y", "yes"]
+    rows = [("f", i, " Democrat\n", vote, *["n"] * 14, "y") for i, vote in enumerate([v for v, _ in good] + bad)]
+    columns = ", ".join(f"{c} string" for c in ("party", *bal.VOTE_COLUMNS))
+    raw = spark.createDataFrame(rows, f"file_name string, line_no long, {columns}")
+    found = bal.valid_ballots(raw).orderBy("row_id").collect()
+    assert [(r.row_id, r.line_no, r.party, r.hi, r.wpcs, r.eaasa) for r in found] == [(i + 1, i, "democrat", v, "n", "y") for i, (_, v) in enumerate(good)]
+    codes = bal.coded_ballots(raw).join(bal.valid_ballots(raw).select("row_id", *bal.VOTE_COLUMNS), "row_id")
+    assert codes.where(F.col("code") == knn.vote_code([F.col(c) for c in bal.VOTE_COLUMNS])).count() == len(good)
+    assert bal.quarantined_ballots(raw).count() == len(bad)
