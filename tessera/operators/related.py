@@ -2,7 +2,8 @@
 
 Every citing paper pairs all papers in its reference list.  A long list makes very many
 pairs, so it is cut into slices and the pairs of slices go to different tasks.  A pair is
-made once, in one order, and counted where it is made before it moves.  A paper that is
+made once, in one order, and counted where it is made before it moves.  Papers are numbered
+in the order of their ids, so that a pair is a single number until the end.  A paper that is
 cited with nearly all others has a row for each of them; each task keeps its first few
 before the rows of one paper meet.
 """
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.citations import EDGES_SQL
+from tessera.operators.positions import ordered_position
+from tessera.session import cut_lineage
 
 #: References in one slice of a list.
 SLICE = 256
@@ -37,12 +40,19 @@ def related_papers(edges: DataFrame, k: int = 10) -> DataFrame:
     Returns paper_id, position (from 1), related_id and n_citing, the number of papers that
     cite both.  Ties go to the smaller related_id.  Repeated references count once.
     """
-    counts = reference_pairs(edges).groupBy("a", "b").agg(F.count("*").alias("n_citing"))
-    ways = F.array(F.struct(F.col("a").alias("paper_id"), F.col("b").alias("related_id")), F.struct(F.col("b").alias("paper_id"), F.col("a").alias("related_id")))
+    names = cut_lineage(ordered_position(edges.select("dst").distinct().dropna(), ["dst"], name="number"))
+    numbered = edges.join(names, "dst").select("src", F.col("number").alias("dst"))
+    # a number takes 32 bits: there are fewer than two billion cited papers
+    pair = F.shiftleft("a", 32).bitwiseOR(F.col("b"))
+    counts = reference_pairs(numbered).select(pair.alias("pair")).groupBy("pair").agg(F.count("*").alias("n_citing"))
+    a, b = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
+    ways = F.array(F.struct(a.alias("paper"), b.alias("related")), F.struct(b.alias("paper"), a.alias("related")))
     both = counts.select(F.explode(ways).alias("way"), "n_citing").select("way.*", "n_citing")
     # a limit on row numbers is applied in every task before the shuffle, too
-    order = Window.partitionBy("paper_id").orderBy(F.desc("n_citing"), "related_id")
-    return both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+    order = Window.partitionBy("paper").orderBy(F.desc("n_citing"), "related")
+    first = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    named = lambda number, name: names.select(F.col("number").alias(number), F.col("dst").alias(name))
+    return first.join(named("paper", "paper_id"), "paper").join(named("related", "related_id"), "related").select(
         "paper_id", "position", "related_id", "n_citing"
     )
 

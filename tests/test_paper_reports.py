@@ -89,3 +89,11 @@ def test_h_index_with_ties_and_uncited_authors(spark):
     df = spark.createDataFrame(papers, "paper_id string, refs array<string>, authors array<string>")
     found = {tuple(r) for r in impact.author_impact(df).collect()}
     assert found == {("Ann", 2, 2, 1), ("Bo", 3, 6, 2)}
+
+
+def test_pairs_of_papers_are_counted_as_numbers(spark):
+    pairs = [("u", "b"), ("u", "B"), ("u", "é"), ("v", "b"), ("v", "é"), ("v", "b")]
+    found = related.related_papers(spark.createDataFrame(pairs, "src string, dst string"))
+    assert "hashpartitioning(pair" in found._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.paper_id, r.position): (r.related_id, r.n_citing) for r in found.collect()}
+    assert rows == {("b", 1): ("é", 2), ("b", 2): ("B", 1), ("é", 1): ("b", 2), ("é", 2): ("B", 1), ("B", 1): ("b", 1), ("B", 2): ("é", 1)}
