@@ -218,14 +218,15 @@ def distance_histograms(
     found = _meet(held, wanted, low, (n_models + 1) * max(1, n_labels), compare, ["code", "weight"], ["dist", "model", "place"])
     named = found.join(numbered, "model") if g else found
     label = F.element_at(F.array(*map(F.lit, labels)), F.col("place") + 1) if labels else F.lit(None).cast("string")
-    return named.groupBy(*g, "code", "dist", label.alias("label")).agg(F.sum("weight").alias("weight"))
+    # all later steps work code by code, so the rows move once
+    return named.withColumn("label", label).repartition(*g, "code").groupBy(*g, "code", "dist", "label").agg(F.sum("weight").alias("weight"))
 
 
 def nearest_histograms(
     train: DataFrame, queries: DataFrame, width: int, k_max: int, group_cols: Sequence[str] = (), shared: DataFrame | None = None
 ) -> DataFrame:
     """Distance histograms with all that k-NN with k <= ``k_max`` needs, kept for several readers."""
-    return cut_lineage(distance_histograms(train, queries, width, group_cols, k_max=k_max, shared=shared))
+    return cut_lineage(distance_histograms(train, queries, width, group_cols, k_max=k_max, shared=shared), keep_layout=True)
 
 
 def kth_distance(hist: DataFrame, ks: Sequence[int], group_cols: Sequence[str] = ()) -> DataFrame:

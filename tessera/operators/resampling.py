@@ -8,6 +8,8 @@ same however the data is partitioned and whichever engine computes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,31 +57,45 @@ def repeated_folds(
     return pos.select("repeat", "row_id", label, ((F.col("_p") % folds) + 1).cast("int").alias("fold"))
 
 
+def _draws(rows: DataFrame, n: int, seed: int, resamples: int) -> DataFrame:
+    """(resample_id, row_id) of every draw: draw d of resample b picks row 1 + (hash(seed, b, d) mod n)."""
+    draws = rows.sparkSession.range(0, resamples * n).select(
+        (F.floor(F.col("id") / n) + 1).cast("int").alias("resample_id"),
+        (F.col("id") % n).alias("draw"),
+    )
+    picked = F.lit(1) + F.pmod(seeded_hash(F.lit(seed), F.col("resample_id"), F.col("draw")), F.lit(n))
+    return draws.select("resample_id", picked.cast("bigint").alias("row_id"))
+
+
 def bootstrap_resamples(
     rows: DataFrame, n: int, seed: int = BOOTSTRAP_SEED, resamples: int = BOOTSTRAP_RESAMPLES
 ) -> DataFrame:
     """(resample_id, row_id, weight): draw counts of n draws per resample, 0 included.
 
-    Draw d of resample b picks row 1 + (hash(seed, b, d) mod n).  The draws
-    are generated as a range of resamples * n ids, counted per picked row
-    (partial aggregation), and left-joined onto every (resample, row) pair
-    so out-of-bag rows carry weight 0.
+    The draws are counted per picked row and left-joined onto every (resample, row)
+    pair, so out-of-bag rows carry weight 0.
     """
-    spark = rows.sparkSession
-    draws = spark.range(0, resamples * n).select(
-        (F.floor(F.col("id") / n) + 1).cast("int").alias("resample_id"),
-        (F.col("id") % n).alias("draw"),
-    )
-    picked = draws.select(
-        "resample_id",
-        (F.lit(1) + F.pmod(seeded_hash(F.lit(seed), F.col("resample_id"), F.col("draw")), F.lit(n)))
-        .cast("bigint")
-        .alias("row_id"),
-    )
-    counts = picked.groupBy("resample_id", "row_id").agg(F.count("*").cast("int").alias("weight"))
+    counts = _draws(rows, n, seed, resamples).groupBy("resample_id", "row_id").agg(F.count("*").cast("int").alias("weight"))
     every = rows.select(
         F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample_id"), "row_id"
     )
     return every.join(counts, ["resample_id", "row_id"], "left").select(
         "resample_id", "row_id", F.coalesce("weight", F.lit(0)).cast("int").alias("weight")
     )
+
+
+def bootstrap_patterns(
+    rows: DataFrame, n: int, by: Sequence[str], seed: int = BOOTSTRAP_SEED, resamples: int = BOOTSTRAP_RESAMPLES
+) -> DataFrame:
+    """The resamples of :func:`bootstrap_resamples`, summed over rows that are equal in ``by``.
+
+    Returns resample_id, the ``by`` columns, ``weight`` (how often such rows were drawn) and
+    ``n`` (how many of them were never drawn).  Only rows that a resample draws are looked
+    up; the others are what is left of all.
+    """
+    by = list(by)
+    known = _draws(rows, n, seed, resamples).join(rows.select("row_id", *by), "row_id")
+    drawn = known.groupBy("row_id", "resample_id", *by).agg(F.count("*").alias("weight")).select("resample_id", *by, "weight", F.lit(-1).cast("bigint").alias("n"))
+    every = F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample_id")
+    whole = rows.groupBy(*by).agg(F.count("*").alias("n")).select(every, *by, F.lit(0).cast("bigint").alias("weight"), "n")
+    return drawn.union(whole).groupBy("resample_id", *by).agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"))

@@ -193,3 +193,18 @@ def test_votes_are_checked_one_by_one(spark):
     codes = bal.coded_ballots(raw).join(bal.valid_ballots(raw).select("row_id", *bal.VOTE_COLUMNS), "row_id")
     assert codes.where(F.col("code") == knn.vote_code([F.col(c) for c in bal.VOTE_COLUMNS])).count() == len(good)
     assert bal.quarantined_ballots(raw).count() == len(bad)
+
+
+def test_resamples_of_equal_rows_are_sums(spark):
+    rows = spark.range(1, 301).select(F.col("id").alias("row_id"), (F.col("id") % 7).alias("code"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("label"))
+    found = resampling.bootstrap_patterns(rows, 300, ["code", "label"], resamples=4)
+    each = resampling.bootstrap_resamples(rows, 300, resamples=4).join(rows, "row_id")
+    wanted = each.groupBy("resample_id", "code", "label").agg(F.sum("weight").alias("weight"), F.count_if(F.col("weight") == 0).alias("n"))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+
+
+def test_votes_of_neighbours_are_counted_where_they_lie(spark):
+    train = spark.range(200).select((F.col("id") % 64).alias("code"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("label"), F.lit(1).alias("weight"))
+    votes = knn.knn_votes(knn.nearest_histograms(train, train, 3, 5), [3, 5])
+    assert "Exchange hashpartitioning" not in votes._jdf.queryExecution().executedPlan().toString()
+    assert votes.count() == 2 * 64
