@@ -51,6 +51,33 @@ def test_most_shells_are_skipped_when_vectors_cluster():
     assert all(list(cells.visits(v, 10)["cell"]) == [i // 50] for i, v in enumerate(vectors))
 
 
+def test_a_vector_visits_small_shells_as_one_block():
+    random = np.random.default_rng(5)
+    vectors = random.random((3000, 32))  # spread evenly, so nearly every shell can hold a neighbour
+    cells = vector_knn.Cells(vectors[:20].tolist())
+    away = cells.distances(vectors)
+    rows = vector_knn.pd.DataFrame({"cell": away.argmin(axis=1), "away": away.min(axis=1), "shell": np.arange(3000) % 16})
+    shells = rows.groupby(["cell", "shell"])["away"].agg(["min", "max", "size"]).reset_index().set_axis(["cell", "shell", "inner", "outer", "n"], axis=1)
+    cells.shells = {32: vector_knn.in_blocks(shells)}
+    assert len(cells.visits(vectors[0], 10)) > 100
+    row, block = cells.blocks(vectors[:50], 10)
+    assert list(row) == list(range(50)) and set(block) == {0}
+
+
+def test_large_shells_are_dealt_to_blocks_of_their_own(monkeypatch):
+    monkeypatch.setattr(vector_knn, "SHELL_ROWS", 10)
+    placed = vector_knn.in_blocks(vector_knn.pd.DataFrame({"n": [4, 5, 25, 1, 9, 1, 10, 11]}))
+    assert list(placed["block"]) == [0, 0, 1, 4, 4, 5, 6, 7] and list(placed["parts"]) == [1, 1, 3, 1, 1, 1, 1, 2]
+
+
+def test_nearly_equal_distances_far_from_the_origin_are_told_apart():
+    random = np.random.default_rng(6)
+    vectors, visitors = 1e6 + random.normal(size=(500, 8)), 1e6 + random.normal(size=(300, 8))
+    for visitor, (places, away) in zip(visitors, vector_knn.nearest_in_block(vectors, visitors, 5), strict=True):
+        true = np.sqrt(((vectors - visitor) ** 2).sum(axis=1))
+        assert sorted(places) == sorted(np.argsort(true)[:5]) and list(away) == list(true[places])
+
+
 def test_bins_are_quantiles_within_the_rank_error(spark):
     values = np.random.default_rng(3).exponential(size=20_000)
     df = spark.createDataFrame([(float(v), None) for v in values], "x double, y double").repartition(8)
