@@ -15,7 +15,7 @@ LEAST_QUALITY = 0.5
 
 #: The most documents that Spark hands to Python at once.  Python workers outlive a stage, so
 #: what one stage needs at a time adds to what the others left behind.
-BATCH_ROWS = 1_000
+BATCH_ROWS = 250
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

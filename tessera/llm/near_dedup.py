@@ -32,6 +32,9 @@ from tessera.llm.components import connected_components
 BINS = 120
 BAND_ROWS = 5
 
+#: Documents whose shingle sets a task holds at once.
+PART_ROWS = 256
+
 #: 64-bit words of a parity map, see :func:`parity_map`.
 MAP_WORDS = 32
 
@@ -99,21 +102,26 @@ def parity_map(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, at most ``PART_ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), PART_ROWS):
+            yield batch.iloc[start : start + PART_ROWS]
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """Per document the size of its shingle set, a digest of the set, and its buckets."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start : start + 256]
-                sets = [shingles(t, width) for t in part["text"]]
-                buckets: list = [None] * len(sets)
-                full = [i for i, s in enumerate(sets) if len(s)]
-                if full:
-                    for i, keys in zip(full, bucket_keys([sets[i] for i in full]), strict=True):
-                        buckets[i] = keys
-                digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_hash": digests, "buckets": buckets})
+        for part in in_parts(batches):
+            sets = [shingles(t, width) for t in part["text"]]
+            buckets: list = [None] * len(sets)
+            full = [i for i, s in enumerate(sets) if len(s)]
+            if full:
+                for i, keys in zip(full, bucket_keys([sets[i] for i in full]), strict=True):
+                    buckets[i] = keys
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_hash": digests, "buckets": buckets})
 
     return docs.select("doc_id", "text").mapInPandas(summarise, "doc_id long, n_shingles long, set_hash binary, buckets array<long>")
 
@@ -122,9 +130,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(id, shingles, map) of the documents whose id is in ``wanted``."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, width) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets], "map": [parity_map(s) for s in sets]})
+        for part in in_parts(batches):
+            sets = [shingles(t, width) for t in part["text"]]
+            yield pd.DataFrame({"id": part["doc_id"], "shingles": [s.view(np.int64) for s in sets], "map": [parity_map(s) for s in sets]})
 
     likely = docs.select("doc_id", "text").where(may_hold(wanted, F.col("doc_id")))
     return likely.mapInPandas(read, "id long, shingles array<long>, map array<long>").join(wanted, "id", "left_semi")

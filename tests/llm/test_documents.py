@@ -73,6 +73,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_shingle_sets_are_made_for_few_documents_at_a_time():
+    batches = [near_dedup.pd.DataFrame({"doc_id": range(n)}) for n in (600, 0, 3)]
+    parts = list(near_dedup.in_parts(iter(batches)))
+    assert [len(p) for p in parts] == [256, 256, 88, 3]
+    assert [i for p in parts for i in p["doc_id"]] == [*range(600), *range(3)]
+
+
 def test_parity_maps_never_overstate_a_difference():
     rng = np.random.default_rng(1)
     for size in (1, 40, 5000):
